@@ -68,7 +68,7 @@ def duck(table_set: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
-            return "nan"
+            return None
         return round(v, 6)
     if hasattr(v, "isoformat") and not isinstance(v, str):
         return v.isoformat()[:19]
