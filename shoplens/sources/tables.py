@@ -206,3 +206,9 @@ def sales_for_product(t: Tables, product_id: str = "P-44") -> DataFrame:
     from pyspark.sql import functions as F
 
     return t.sales.where(F.col("product_id") == F.lit(product_id)).select(*SALES_COLUMNS)
+
+
+SCAN_SALES_SQL = "SELECT sale_id, sale_date, store_id, product_id, quantity, basket_id FROM retail_sales"
+REPAIR_STATUSES_SQL = "SELECT DISTINCT repair_status FROM warranty"
+SALES_ROW_COUNT_SQL = 'SELECT COUNT(*) AS "count" FROM retail_sales'
+SALES_FOR_PRODUCT_SQL = "SELECT * FROM retail_sales WHERE product_id = 'P-44'"
