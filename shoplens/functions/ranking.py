@@ -35,12 +35,13 @@ class Order:
         return col.asc_nulls_first() if nulls_first else col.asc_nulls_last()
 
 
-def global_rank(df: DataFrame, order: list[Order], name: str = "rank", partitions: int | None = None) -> DataFrame:
-    """Add ``name``: 1 + the number of rows of ``df`` strictly before the row in ``order``.
+def rank_table(df: DataFrame, order: list[Order], name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """One row per distinct order key of ``df`` with ``name``: 1 + the number of rows ordered before it.
 
-    This is SQL ``RANK()`` over the whole frame; when the order keys are unique
-    it is also ``ROW_NUMBER()``.  The sorted key table is checkpointed to the
-    shared checkpoint folder so both passes over it see the same partitions.
+    This is SQL ``RANK()`` over the whole frame, keyed by value; when the keys
+    are unique it is also ``ROW_NUMBER()``.  The sorted key table is
+    checkpointed to the shared checkpoint folder so both passes over it see the
+    same partitions.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -70,13 +71,64 @@ def global_rank(df: DataFrame, order: list[Order], name: str = "rank", partition
             F.lit(0),
         ).alias("_offset"),
     )
-    ranked_keys = (
+    return (
         laid_out.withColumn("_before", before_in_part)
         .join(F.broadcast(offsets), "_part")
         .select(*keys, (F.lit(1) + F.col("_offset") + F.col("_before")).cast("int").alias(name))
     )
+
+
+def attach_rank(df: DataFrame, ranks: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Join a :func:`rank_table` back to the rows it was computed from (null keys match null keys)."""
+    renamed = ranks.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col(name))
     cond = None
-    for k in keys:
-        c = df[k].eqNullSafe(ranked_keys[k])
+    for i, k in enumerate(keys):
+        c = df[k].eqNullSafe(renamed[f"_k{i}"])
         cond = c if cond is None else cond & c
-    return df.join(ranked_keys, cond, "inner").select(df["*"], ranked_keys[name])
+    return df.join(renamed, cond, "inner").select(df["*"], renamed[name])
+
+
+def global_rank(df: DataFrame, order: list[Order], name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """``df`` with ``name``: SQL ``RANK()`` over the whole frame in ``order``, computed without one big task."""
+    return attach_rank(df, rank_table(df, order, name, partitions), [o.column for o in order], name)
+
+
+def rank_tables(
+    df: DataFrame, columns: list[str], descending: bool = True, nulls_first: bool | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Ranks of several numeric columns of ``df`` in one pass: rows ``(_measure, _value, _rank)``.
+
+    Each column is ranked separately (SQL ``RANK()`` over the whole frame in
+    the same direction); the columns are unpivoted into one long table and
+    range-partitioned together, so one sort and one checkpoint serve them all.
+    """
+    long = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("_measure"), F.col(c).cast("double").alias("_value")) for c in columns])
+        ).alias("_m")
+    ).select("_m._measure", "_m._value")
+    ranked = rank_table(
+        long, [Order("_measure"), Order("_value", descending=descending, nulls_first=nulls_first)], "_rank", partitions
+    )
+    # rank_table counts rows ordered before each key across all measures; subtract the earlier measures' rows.
+    per_measure = long.groupBy("_measure").agg(F.count(F.lit(1)).alias("_n"))
+    before = per_measure.select(
+        "_measure",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_measure").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_skip"),
+    )
+    # One row per ranked column: a proven bound.
+    return ranked.join(F.broadcast(before), "_measure").select(
+        "_measure", "_value", (F.col("_rank") - F.col("_skip")).cast("int").alias("_rank")
+    )
+
+
+def attach_ranks(df: DataFrame, ranks: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Join the ranks from :func:`rank_tables` back onto ``df``; ``names`` maps column to rank name."""
+    out = df
+    for column, name in names.items():
+        one = ranks.where(F.col("_measure") == F.lit(column)).select(F.col("_value"), F.col("_rank").alias(name))
+        out = out.join(one, out[column].cast("double").eqNullSafe(one["_value"]), "inner").drop("_value")
+    return out
