@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,36 +40,37 @@ FLAG_SCHEMA = "claim_id string, reason string"
 
 def _first_record(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Emit a claim's earliest record the first time the claim is seen; drop every later record."""
-    rows = pd.concat(list(batches), ignore_index=True)
     if state.exists:
         return
+    frames = list(batches)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    if len(rows) > 1:
+        rows = rows.iloc[[int(rows["received_at"].values.argmin())]]
     state.update((True,))
-    yield rows.sort_values("received_at", kind="stable").head(1)[WARRANTY_COLUMNS]
+    yield rows[WARRANTY_COLUMNS]
 
 
 def _sale_counter(max_days: int, max_claims: int):
     def judge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["received_at", "claim_id"], kind="stable")
-        inserted = state.get[0] if state.exists else 0
-        out_ids, out_reasons = [], []
-        for claim_id, claim_date, sale_date in zip(rows["claim_id"], rows["claim_date"], rows["sale_date"]):
-            inserted += 1
-            late = (
-                claim_date is not None
-                and sale_date is not None
-                and not pd.isna(claim_date)
-                and not pd.isna(sale_date)
-                and (claim_date - sale_date).days > max_days
+        frames = list(batches)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        if len(rows) > 1:
+            rows = rows.sort_values(["received_at", "claim_id"], kind="stable")
+        before = state.get[0] if state.exists else 0
+        state.update((before + len(rows),))
+        position = before + np.arange(1, len(rows) + 1)
+        lag = pd.to_datetime(rows["claim_date"], errors="coerce") - pd.to_datetime(rows["sale_date"], errors="coerce")
+        # A null date on either side is never late (the comparison is unknown).
+        late = (lag.dt.days > max_days).fillna(False).to_numpy(dtype=bool)
+        excessive = position > max_claims
+        flagged = late | excessive
+        if flagged.any():
+            yield pd.DataFrame(
+                {
+                    "claim_id": rows["claim_id"].to_numpy()[flagged],
+                    "reason": np.where(late, REASON_LATE, REASON_EXCESSIVE)[flagged],
+                }
             )
-            if late:
-                out_ids.append(claim_id)
-                out_reasons.append(REASON_LATE)
-            elif inserted > max_claims:
-                out_ids.append(claim_id)
-                out_reasons.append(REASON_EXCESSIVE)
-        state.update((inserted,))
-        if out_ids:
-            yield pd.DataFrame({"claim_id": out_ids, "reason": out_reasons})
 
     return judge
 
