@@ -458,20 +458,31 @@ GROUP BY product_id
 """
 
 
-def claim_propagation(t: Tables, days: int = 90, basket_col: str = "basket_id", max_rounds: int = 1000) -> DataFrame:
+def claim_propagation(t: Tables, days: int = 90, basket_col: str = "basket_id") -> DataFrame:
     """Per product, the distinct claims its claims lead to through receipts, directly or in chains.
 
     A node is a claim with a sales line of its ``sale_id``.  Node a leads to b
     when their lines share a receipt, have different products, b's claim is
-    strictly later than a's and 0 to ``days`` days after a's sale.  Rising claim
-    dates rule out cycles, so the frontier loop below ends; each round joins
-    only the newly reached pairs and checkpoints to the shared folder.
+    strictly later than a's and 0 to ``days`` days after a's sale.
+
+    The search runs on (source product, reached node) sets, never on node
+    pairs: reaching from a set of nodes is the union of reaching from each.
+    A frontier node a covers the claim days ``[max(a.claim + 1, a.sale),
+    a.sale + days]`` of its receipt, at most ``days + 1`` rows.  Per source
+    product, receipt and day only the smallest and largest covering product
+    are kept; a node b on that day is reached unless both equal b's own
+    product.  Work per round therefore grows with frontier rows times
+    ``days`` and with products times nodes, not with the square of a
+    receipt's lines.  Rising claim dates rule out cycles, so the rounds end
+    once no new node is reached.  Each round is stored in the shared folder,
+    which cuts the lineage.
     """
     spark = t.sales.sparkSession
-    from shoplens.sources.workspace import checkpoint_root
+    from shoplens.sources.workspace import run_folder
 
-    checkpoint_root(spark)
-    nodes = (
+    folder = run_folder(spark, "claim-propagation")
+    nodes_path, reached_path = f"{folder}/nodes", f"{folder}/reached"
+    (
         t.warranty.where(F.col("sale_id").isNotNull())
         .select("claim_id", "claim_date", "sale_id")
         .join(
@@ -482,44 +493,47 @@ def claim_propagation(t: Tables, days: int = 90, basket_col: str = "basket_id",
         .select("claim_id", "claim_date", "sale_date", "product_id", "basket")
         .distinct()
         .withColumn("nid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    a = nodes.alias("a")
-    b = nodes.alias("b")
-    edges = (
-        a.join(b, F.col("a.basket") == F.col("b.basket"))
-        .where(
-            (F.col("a.product_id") != F.col("b.product_id"))
-            & (F.col("b.claim_date") > F.col("a.claim_date"))
-            & F.datediff(F.col("b.claim_date"), F.col("a.sale_date")).between(0, days)
-        )
-        .select(F.col("a.nid").alias("src"), F.col("b.nid").alias("dst"))
-        .checkpoint(eager=True)
-    )
-    reach = edges
-    frontier = edges
-    for _ in range(max_rounds):
-        hop = edges.select(F.col("src").alias("mid"), F.col("dst").alias("nxt"))
-        known = reach.select(F.col("src").alias("k_src"), F.col("dst").alias("k_dst"))
-        step = (
-            frontier.join(hop, frontier["dst"] == hop["mid"])
-            .select(frontier["src"].alias("src"), hop["nxt"].alias("dst"))
+        .write.parquet(nodes_path)
+    )
+    nodes = spark.read.parquet(nodes_path)
+    targets = nodes.where(F.col("claim_date").isNotNull()).select(
+        "nid", "basket", F.col("claim_date").alias("day"), F.col("product_id").alias("own")
+    )
+
+    def successors(frontier: DataFrame) -> DataFrame:
+        """(src_product, nid) of every node one step after a frontier row (src_product, node columns)."""
+        start = F.greatest(F.date_add("claim_date", 1), F.col("sale_date"))
+        cover = (
+            frontier.where(F.col("claim_date").isNotNull() & F.col("sale_date").isNotNull())
+            .select("src_product", "basket", "product_id", start.alias("lo"), F.date_add("sale_date", days).alias("hi"))
+            .where(F.col("lo") <= F.col("hi"))
             .distinct()
+            .select("src_product", "basket", "product_id", F.explode(F.sequence("lo", "hi")).alias("day"))
+            .groupBy("src_product", "basket", "day")
+            .agg(F.min("product_id").alias("lo_product"), F.max("product_id").alias("hi_product"))
         )
-        step = step.join(
-            known, (step["src"] == known["k_src"]) & (step["dst"] == known["k_dst"]), "left_anti"
-        ).checkpoint(eager=True)
-        if step.isEmpty():
+        only_own = (F.col("lo_product") == F.col("own")) & (F.col("hi_product") == F.col("own"))
+        return cover.join(targets, ["basket", "day"]).where(~only_own).select("src_product", "nid").distinct()
+
+    frontier = nodes.withColumn("src_product", F.col("product_id"))
+    round_no = 0
+    while True:
+        step = successors(frontier)
+        if round_no:
+            step = step.join(spark.read.parquet(reached_path), ["src_product", "nid"], "left_anti")
+        step.write.parquet(f"{reached_path}/round={round_no}")
+        new = spark.read.parquet(f"{reached_path}/round={round_no}")
+        if new.isEmpty():
             break
-        reach = reach.unionByName(step).checkpoint(eager=True)
-        frontier = step
-    src_nodes = nodes.select(F.col("nid").alias("src"), "product_id")
-    dst_nodes = nodes.select(F.col("nid").alias("dst"), "claim_id")
+        frontier = new.join(nodes, "nid")
+        round_no += 1
+    reached = spark.read.parquet(reached_path).select("src_product", "nid")
     return (
-        reach.join(src_nodes, "src")
-        .join(dst_nodes, "dst")
+        reached.join(nodes.select("nid", "claim_id"), "nid")
+        .select(F.col("src_product").alias("product_id"), "claim_id")
+        .distinct()
         .groupBy("product_id")
-        .agg(F.count_distinct("claim_id").alias("propagated_claim_count"))
+        .agg(F.count(F.lit(1)).alias("propagated_claim_count"))
     )
 
 
