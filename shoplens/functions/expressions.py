@@ -8,7 +8,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_AS_OF = dt.date(2024, 12, 31)
@@ -109,3 +109,13 @@ def round_half_up_count(value: Column, share: float) -> Column:
 def quantise(col: Column, places: int = 9) -> Column:
     """Round a double to ``places`` decimals so summation order cannot split ties."""
     return F.round(col, places)
+
+
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """``df`` with every column of the one-row aggregate ``one_row`` added as a scalar subquery.
+
+    Spark evaluates the aggregate once, before the main plan, and uses its
+    values as constants: no join and no copy of ``df`` is needed.
+    """
+    value = one_row.select(F.struct(*one_row.columns)).scalar()
+    return df.withColumns({name: value[name] for name in one_row.columns})

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.expressions import exact_percent, period_start, price_band, year_range
+from shoplens.functions.expressions import exact_percent, period_start, price_band, with_scalars, year_range
 from shoplens.functions.facts import claims_per_sale, pairs
 from shoplens.sources.tables import Tables
 
@@ -37,8 +37,7 @@ def stores_without_claims(t: Tables) -> DataFrame:
     free = t.stores.join(
         claimed_stores.where(F.col("store_id").isNotNull()), "store_id", "left_anti"
     ).agg(F.count(F.lit(1)).alias("n"))
-    # Both sides are one-row aggregates.
-    return free.crossJoin(F.broadcast(has_null)).select(
+    return with_scalars(free, has_null).select(
         F.when(F.coalesce(F.col("has_null"), F.lit(0)) == 1, F.lit(0).cast("bigint"))
         .otherwise(F.col("n"))
         .alias("count")
@@ -191,7 +190,7 @@ def most_claimed_category(t: Tables, as_of: dt.date | str | None = None, years:
     per_category = claims_per_category(t, as_of, years)
     top = per_category.agg(F.max("total_claims").alias("top"))
     return (
-        per_category.crossJoin(F.broadcast(top))
+        with_scalars(per_category, top)
         .where(F.col("total_claims") == F.col("top"))
         .select("category_name", "total_claims")
     )
@@ -330,7 +329,7 @@ def top_paid_repair_store(t: Tables, status: str = "Paid Repaired") -> DataFrame
     )
     best = shares.agg(F.max("_ratio").alias("_best"))
     return (
-        shares.crossJoin(F.broadcast(best))
+        with_scalars(shares, best)
         .where(F.col("_ratio") == F.col("_best"))
         .drop("_ratio", "_best")
     )
@@ -414,7 +413,7 @@ def above_average_claim_products(t: Tables) -> DataFrame:
         .join(category_claims, "category_id")
         .join(category_price, "category_id")
         .where(F.col("total_claims") > F.col("category_avg_claims"))
-        .crossJoin(F.broadcast(global_avg))
+        .transform(lambda df: with_scalars(df, global_avg))
         .select(
             "product_id", "product_name", "price", "category_avg_price", "total_claims", "global_avg_claims"
         )
