@@ -2,17 +2,20 @@
 
 Two Structured Streaming queries, each with its own checkpoint:
 
-1. ``inserted``: claim records keyed by claim_id through a state that
-   remembers every claim already inserted; the first record of a claim is
-   emitted once, repeats are dropped whenever they come.  Output goes to a
-   Parquet file sink, which commits each micro-batch exactly once.
-2. ``flags``: the inserted claims, streamed from that sink in order, joined to
-   the static sale dates (unknown sales are rejected here) and keyed by
-   sale_id through a state holding the number of claims inserted on the sale.
-   Within a micro-batch a sale's new claims are taken in ``received_at``,
-   claim_id order, so each claim is judged against the claims before it plus
-   itself wherever the batch boundaries fall.  Flags go to the fraud log,
-   one log batch per micro-batch, so a replayed micro-batch replaces its rows.
+1. ``inserted``: a streaming aggregation keyed by claim_id, all in the JVM,
+   keeps each claim's earliest record and the timestamps of the first and the
+   latest micro-batch that carried it.  Claims whose first micro-batch is the
+   current one are the newly inserted claims; each micro-batch publishes them
+   once as its own folder (``epoch=<n>``), so a replayed micro-batch adds
+   nothing.
+2. ``flags``: the inserted claims, streamed from those folders, joined to the
+   static sale dates (unknown sales are rejected here; lateness is decided in
+   the JVM) and keyed by sale_id through a state holding the number of claims
+   inserted on the sale.  Within a micro-batch a sale's new claims are taken
+   in ``received_at``, claim_id order, so each claim is judged against the
+   claims before it plus itself wherever the batch boundaries fall.  Flags go
+   to the fraud log, one log batch per micro-batch, so a replayed micro-batch
+   replaces its rows.
 
 Spark allows one such grouped state per query, hence the two queries.  State
 never expires (no watermark, no timeout): a late claim still counts.  For
@@ -32,60 +35,78 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplens.functions.expressions import REASON_EXCESSIVE, REASON_LATE
 from shoplens.operators.monitoring import append_flag_log, read_flag_log, sale_dates
-from shoplens.sources.store import path_exists
+from shoplens.sources.store import ensure_folder, path_exists, publish_once
 from shoplens.sources.tables import WARRANTY, WARRANTY_COLUMNS
 
 FLAG_SCHEMA = "claim_id string, reason string"
 
 
-def _first_record(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a claim's earliest record the first time the claim is seen; drop every later record."""
-    if state.exists:
-        return
-    frames = list(batches)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    if len(rows) > 1:
-        rows = rows.iloc[[int(rows["received_at"].values.argmin())]]
-    state.update((True,))
-    yield rows[WARRANTY_COLUMNS]
+def _sale_counter(max_claims: int):
+    """Per sale and micro-batch: flag late claims, and claims past the first ``max_claims`` of the sale.
 
+    The group's rows arrive in chunks and are never gathered: only the
+    earliest ``max_claims - before`` rows seen so far are held, so a sale with
+    a third of a micro-batch's claims costs one chunk of memory.
+    """
+    order = ["received_at", "claim_id"]
 
-def _sale_counter(max_days: int, max_claims: int):
     def judge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        if len(rows) > 1:
-            rows = rows.sort_values(["received_at", "claim_id"], kind="stable")
         before = state.get[0] if state.exists else 0
-        state.update((before + len(rows),))
-        position = before + np.arange(1, len(rows) + 1)
-        lag = pd.to_datetime(rows["claim_date"], errors="coerce") - pd.to_datetime(rows["sale_date"], errors="coerce")
-        # A null date on either side is never late (the comparison is unknown).
-        late = (lag.dt.days > max_days).fillna(False).to_numpy(dtype=bool)
-        excessive = position > max_claims
-        flagged = late | excessive
-        if flagged.any():
-            yield pd.DataFrame(
-                {
-                    "claim_id": rows["claim_id"].to_numpy()[flagged],
-                    "reason": np.where(late, REASON_LATE, REASON_EXCESSIVE)[flagged],
-                }
-            )
+        free = max(0, max_claims - before)
+        seen = 0
+        held = None
+        late_ids, over_ids = [], []
+        for rows in batches:
+            seen += len(rows)
+            late = rows["late"].to_numpy(dtype=bool)
+            if late.any():
+                late_ids.append(rows["claim_id"].to_numpy()[late])
+            pool = rows if held is None else pd.concat([held, rows], ignore_index=True)
+            if len(pool) > free:
+                pool = pool.sort_values(order, kind="stable")
+                over = pool.iloc[free:]
+                over_ids.append(over["claim_id"].to_numpy()[~over["late"].to_numpy(dtype=bool)])
+                pool = pool.iloc[:free]
+            held = pool
+        state.update((before + seen,))
+        if late_ids or over_ids:
+            late_ids = np.concatenate(late_ids) if late_ids else np.empty(0, dtype=object)
+            over_ids = np.concatenate(over_ids) if over_ids else np.empty(0, dtype=object)
+            if len(late_ids) or len(over_ids):
+                yield pd.DataFrame(
+                    {
+                        "claim_id": np.concatenate([late_ids, over_ids]),
+                        "reason": [REASON_LATE] * len(late_ids) + [REASON_EXCESSIVE] * len(over_ids),
+                    }
+                )
 
     return judge
 
 
 def start_claim_inserts(claims_stream: DataFrame, inserted_path: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Query 1: first record of every claim_id, to an exactly-once Parquet sink."""
-    firsts = claims_stream.groupBy("claim_id").applyInPandasWithState(
-        _first_record, WARRANTY, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    """Query 1: the first record of every new claim_id, published once per micro-batch."""
+    firsts = (
+        claims_stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy("claim_id")
+        .agg(
+            F.min(F.struct("received_at", "claim_date", "sale_id", "repair_status")).alias("first"),
+            F.min("_batch_time").alias("first_batch"),
+            F.max("_batch_time").alias("last_batch"),
+        )
     )
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        # Update mode returns every claim touched in this micro-batch; the new
+        # ones are those first seen now.  Micro-batch times rise strictly.
+        new = batch.where(F.col("first_batch") == F.col("last_batch")).select("claim_id", "first.*")
+        publish_once(new.select(*WARRANTY_COLUMNS), inserted_path, f"epoch={epoch}")
+
     return (
-        firsts.writeStream.format("parquet")
+        firsts.writeStream.outputMode("update")
+        .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(**trigger)
-        .start(inserted_path)
+        .start()
     )
 
 
@@ -100,10 +121,16 @@ def start_claim_flags(
     max_claims: int = 3,
 ) -> StreamingQuery:
     """Query 2: per-sale claim counts with no expiry, flags appended to the fraud log per micro-batch."""
+    ensure_folder(spark, inserted_path)
     inserted = spark.readStream.schema(WARRANTY).parquet(inserted_path)
-    dated = inserted.where(F.col("sale_id").isNotNull()).join(sale_dates(sales), "sale_id")
+    late = F.coalesce(F.datediff(F.col("claim_date"), F.col("sale_date")) > F.lit(max_days), F.lit(False))
+    dated = (
+        inserted.where(F.col("sale_id").isNotNull())
+        .join(sale_dates(sales), "sale_id")
+        .select("sale_id", "claim_id", "received_at", late.alias("late"))
+    )
     flags = dated.groupBy("sale_id").applyInPandasWithState(
-        _sale_counter(max_days, max_claims), FLAG_SCHEMA, "inserted long", "append", GroupStateTimeout.NoTimeout
+        _sale_counter(max_claims), FLAG_SCHEMA, "inserted long", "append", GroupStateTimeout.NoTimeout
     )
     return (
         flags.writeStream.foreachBatch(lambda batch, epoch: append_flag_log(batch, log_path, epoch))

@@ -62,3 +62,45 @@ def test_sales_ingest_keeps_each_distinct_row_once(spark, tables):
     feed(files, source, 1, 3)
     got = ingest_sales_stream(spark, read_sales_stream(spark, source, max_files_per_trigger=1), folder)
     assert_same_rows(rows_of(got), rows_of(quality.dedupe_sales(tables)))
+
+
+def test_claim_stream_hot_sale_and_repeated_records(spark, tmp_path):
+    """Made-up claims: a sale with 60 claims over three files, repeats and late claims."""
+    import datetime as dt
+
+    from shoplens.sources.tables import Tables
+
+    day = dt.date(2023, 1, 1)
+    t0 = dt.datetime(2024, 1, 1)
+    sales = [("HOT", day, "ST1", "P1", 1, 1), ("S2", day, "ST1", "P2", 1, 2), ("S3", None, "ST1", "P3", 1, 3)]
+    claims = []
+    for i in range(60):
+        # Every fifth claim on the hot sale is filed after the warranty period.
+        cdate = day + dt.timedelta(days=400 if i % 5 == 0 else 10)
+        claims.append((f"H{i:02d}", cdate, "HOT", "Pending", t0 + dt.timedelta(minutes=60 - i)))
+    claims += [
+        # Two records of one claim, the later one naming another sale; the earlier one counts.
+        ("X", day + dt.timedelta(days=500), "S2", "Pending", t0 + dt.timedelta(minutes=1)),
+        ("X", day + dt.timedelta(days=5), "HOT", "Pending", t0 + dt.timedelta(minutes=2)),
+        ("X", day + dt.timedelta(days=5), "HOT", "Pending", t0 + dt.timedelta(minutes=2)),
+        ("Y", day + dt.timedelta(days=5), "NOPE", "Pending", t0),
+        ("Z", day + dt.timedelta(days=900), None, "Pending", t0),
+        ("Q", day + dt.timedelta(days=900), "S3", "Pending", t0),
+    ]
+    t = Tables(
+        category=spark.createDataFrame([], "x string"),
+        products=spark.createDataFrame([], "x string"),
+        stores=spark.createDataFrame([], "x string"),
+        sales=spark.createDataFrame(sales, SALES),
+        warranty=spark.createDataFrame(claims, WARRANTY),
+    )
+    files = write_chunks(spark, t.warranty, "received_at", 3, WARRANTY)
+    source = str(tmp_path / "in")
+    os.makedirs(source)
+    feed(files, source, 0, 3)
+    stream = spark.readStream.schema(WARRANTY).option("maxFilesPerTrigger", 1).parquet(source)
+    got = flag_claims_stream(spark, stream, t.sales, str(tmp_path / "run"))
+    want = rows_of(monitoring.flag_claims(t))
+    assert ("X", monitoring.REASON_LATE) in want
+    assert len(want) == 12 + 57 - 12 + 1
+    assert_same_rows(rows_of(got), want)
