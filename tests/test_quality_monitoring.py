@@ -60,6 +60,21 @@ def test_upsert_any_split_order_and_replay(spark, tables):
     assert_same_rows(rows_of(quality.read_claims_table(spark, split)), expected)
 
 
+def test_upsert_compaction_keeps_the_newest_record(spark, tables):
+    records = tables.warranty
+    expected = rows_of(quality.latest_claims(records))
+    parts = records.randomSplit([1.0] * 5, seed=11)
+    # compact_every -> (base versions, delta versions) after six batches, the last one a replay.
+    layouts = {1: (6, 0), 2: (3, 3), 3: (2, 4), 100: (1, 5)}
+    for every, layout in layouts.items():
+        table = tempfile.mkdtemp(prefix="claims-")
+        for part in parts + [parts[0]]:
+            quality.upsert_claims(spark, part, table, compact_every=every)
+        assert_same_rows(rows_of(quality.read_claims_table(spark, table)), expected)
+        names = os.listdir(table)
+        assert (sum(n.startswith("v=") for n in names), sum(n.startswith(quality.DELTA) for n in names)) == layout
+
+
 def test_batch_flags_cover_row_flags(tables):
     row = {r["claim_id"] for r in monitoring.flag_claims(tables).collect()}
     batch = {r["claim_id"] for r in monitoring.flag_claims_as_batch(tables).collect()}
