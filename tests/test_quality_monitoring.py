@@ -42,6 +42,36 @@ def test_quarantine_sales_splits_every_row_once(spark, tables):
     assert bad.count() + n_clean_rows == n_input
 
 
+def test_clean_sales_are_the_distinct_unflagged_rows(tables):
+    unflagged = quality.classify_sales(tables).where(F.col("reason").isNull()).select(*SALES_COLUMNS).distinct()
+    assert_same_rows(rows_of(quality.clean_sales(tables)), rows_of(unflagged))
+
+
+def test_clean_sales_with_null_keys_and_repeats(spark):
+    """Made-up rows: repeated null-key rows, an agreeing repeated key and a conflicting key."""
+    from shoplens.sources.tables import PRODUCTS, SALES, STORES, Tables
+
+    day = None
+    sales = [
+        (None, day, "ST1", "P1", 1, 1), (None, day, "ST1", "P1", 1, 1), (None, day, "ST1", "P1", 2, 1),
+        ("A", day, "ST1", "P1", 1, 5), ("A", day, "ST1", "P1", 1, 5),
+        ("B", day, "ST1", "P1", 1, 5), ("B", day, "ST1", "P1", None, 5),
+        ("C", day, "ST9", "P1", 1, 5),
+    ]
+    t = Tables(
+        category=spark.createDataFrame([], "category_id string, category_name string"),
+        products=spark.createDataFrame([("P1", "x", "C1", None, 1.0)], PRODUCTS),
+        stores=spark.createDataFrame([("ST1", "s", "c", "k")], STORES),
+        sales=spark.createDataFrame(sales, SALES),
+        warranty=spark.createDataFrame([], "claim_id string"),
+    )
+    assert sorted(rows_of(quality.clean_sales(t)), key=str) == sorted(
+        [(None, None, "ST1", "P1", 1, 1), (None, None, "ST1", "P1", 2, 1), ("A", None, "ST1", "P1", 1, 5)], key=str
+    )
+    reasons = sorted((r["sale_id"], r["reason"]) for r in quality.classify_sales(t).where("reason is not null").collect())
+    assert reasons == [("B", "conflicting_key"), ("B", "conflicting_key"), ("C", "unknown_store")]
+
+
 def test_dedupe_is_idempotent(tables):
     once = quality.dedupe_sales(tables)
     assert once.count() == once.distinct().count()
