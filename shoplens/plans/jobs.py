@@ -363,6 +363,16 @@ def upsert_claims(spark: SparkSession, path: str) -> DataFrame:
     return quality.upsert_claims(spark, load_tables(spark, path).warranty, run_folder(spark, "claims"))
 
 
+def claim_lag_profile(spark: SparkSession, path: str) -> DataFrame:
+    """monitoring.claim_lag_profile over the tables under ``path``."""
+    return monitoring.claim_lag_profile(load_tables(spark, path))
+
+
+def flag_claims_by_store(spark: SparkSession, path: str) -> DataFrame:
+    """monitoring.flag_claims_by_store over the tables under ``path``."""
+    return monitoring.flag_claims_by_store(load_tables(spark, path))
+
+
 def append_flag_log(spark: SparkSession, path: str) -> DataFrame:
     """Flag the claims and store the flags as batch 0 of a new fraud log; returns the log."""
     flags = monitoring.flag_claims(load_tables(spark, path))

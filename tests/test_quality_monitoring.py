@@ -20,6 +20,8 @@ CASES = [
     (quality.claims_backlog_by_status, quality.CLAIMS_BACKLOG_BY_STATUS_SQL),
     (monitoring.flag_claims, monitoring.FLAG_CLAIMS_SQL),
     (monitoring.flag_claims_as_batch, monitoring.FLAG_CLAIMS_AS_BATCH_SQL),
+    (monitoring.claim_lag_profile, monitoring.CLAIM_LAG_PROFILE_SQL),
+    (monitoring.flag_claims_by_store, monitoring.FLAG_CLAIMS_BY_STORE_SQL),
     (lambda t: quality.latest_claims(t.warranty), quality.UPSERT_CLAIMS_SQL),
     (lambda t: quality.classify_sales(t).where(F.col("reason").isNotNull()), quality.QUARANTINE_INVALID_SALES_SQL),
     (lambda t: quality.classify_claims(t).where(F.col("reason").isNotNull()), quality.QUARANTINE_INVALID_CLAIMS_SQL),
