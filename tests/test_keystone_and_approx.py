@@ -37,6 +37,13 @@ def test_approx_distinct_within_bound(tables):
         assert abs(est - exact) <= 0.05 * exact
 
 
+def test_approx_distinct_sketch_path_within_bound(tables):
+    exact = sales.distinct_products_sold(tables).first()["count"]
+    got = approx.approx_distinct_products_sold(tables, exact_below=0)
+    assert got.schema == sales.distinct_products_sold(tables).schema
+    assert abs(got.first()["count"] - exact) <= max(1, 0.05 * exact)
+
+
 def test_approx_city_day_median_is_a_sold_price_near_the_middle(tables):
     hist = pricing.city_day_price_histogram(tables).toPandas()
     got = approx.approx_city_day_median_price(tables).toPandas()
