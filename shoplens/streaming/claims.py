@@ -148,7 +148,7 @@ def flag_claims_stream(
     max_days: int = 365,
     max_claims: int = 3,
 ) -> DataFrame:
-    """Consume every available claim record, flag as the insert trigger does, and return the flags.
+    """Consume every available claim record, flag it as it is inserted, and return the flags.
 
     ``folder`` holds the inserted-claims table, the fraud log and both
     checkpoints; running again on the same folder resumes where the last run
