@@ -35,11 +35,14 @@ class Order:
         return col.asc_nulls_first() if nulls_first else col.asc_nulls_last()
 
 
-def rank_table(df: DataFrame, order: list[Order], name: str = "rank", partitions: int | None = None) -> DataFrame:
+def rank_table(
+    df: DataFrame, order: list[Order], name: str = "rank", partitions: int | None = None, keep_counts: bool = False
+) -> DataFrame:
     """One row per distinct order key of ``df`` with ``name``: 1 + the number of rows ordered before it.
 
     This is SQL ``RANK()`` over the whole frame, keyed by value; when the keys
-    are unique it is also ``ROW_NUMBER()``.  The sorted key table is
+    are unique it is also ``ROW_NUMBER()``.  With ``keep_counts`` the key's
+    number of rows comes along as ``_rows``.  The sorted key table is
     checkpointed to the shared checkpoint folder so both passes over it see the
     same partitions.
     """
@@ -74,10 +77,39 @@ def rank_table(df: DataFrame, order: list[Order], name: str = "rank", partitions
     return (
         laid_out.withColumn("_before", before_in_part)
         .join(F.broadcast(offsets), "_part")
-        .select(*keys, (F.lit(1) + F.col("_offset") + F.col("_before")).cast("int").alias(name))
+        .select(
+            *keys,
+            (F.lit(1) + F.col("_offset") + F.col("_before")).cast("int").alias(name),
+            *(["_rows"] if keep_counts else []),
+        )
     )
 
 
+def exact_median(df: DataFrame, column: str) -> DataFrame:
+    """One row ``median``: the interpolated median of the non-null values of ``column`` (null when none).
+
+    Equal to Spark's ``percentile(column, 0.5)`` without gathering the values
+    in one task: the distinct values are ranked by :func:`rank_table` with
+    their multiplicities, so each covers a known range of sorted positions,
+    and the two middle positions are picked out by a range filter.
+    """
+    values = df.where(F.col(column).isNotNull()).select(F.col(column).cast("double").alias("_value"))
+    ranks = rank_table(values, [Order("_value")], "_rank", keep_counts=True)
+    n = values.agg(F.count(F.lit(1)).alias("_n"))
+    first = F.col("_rank") - F.lit(1)
+    last = first + F.col("_rows") - F.lit(1)
+
+    def at(position: Column, name: str) -> DataFrame:
+        return ranks.where((first <= position) & (position <= last)).agg(F.max("_value").alias(name))
+
+    middle = (n.scalar() - F.lit(1)) / F.lit(2)
+    lo, hi = F.floor(middle), F.ceil(middle)
+    lower, upper = at(lo, "_lower").scalar(), at(hi, "_upper").scalar()
+    # Interpolated as Spark's percentile does: weights (hi - middle) and (middle - lo).
+    blend = F.when(lo == hi, lower).otherwise((hi - middle) * lower + (middle - lo) * upper)
+    return n.select(F.when(F.col("_n") > 0, blend).alias("median"))
+
+
 def attach_rank(df: DataFrame, ranks: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Join a :func:`rank_table` back to the rows it was computed from (null keys match null keys)."""
     renamed = ranks.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col(name))

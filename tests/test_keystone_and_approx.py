@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import math
 
+from pyspark.sql import functions as F
+
 from conftest import assert_same_rows, duck, rows_of
 from shoplens.operators import approx, keystone, pricing, sales
 
@@ -67,3 +69,24 @@ def test_approx_premium_threshold_bound(tables):
     assert row["threshold"] in prices
     below = sum(1 for p in prices if p < row["threshold"])
     assert abs(below - 0.75 * len(prices)) <= 0.01 * len(prices) + 1
+
+
+def test_exact_median_equals_percentile(spark):
+    import random
+
+    from shoplens.functions.ranking import exact_median
+
+    rng = random.Random(5)
+    cases = {
+        "odd with repeats and nulls": [rng.choice([None, 0.1, 0.25, 0.5, 2.0]) for _ in range(201)],
+        "even": [float(rng.randint(0, 40)) for _ in range(300)],
+        "one value": [7.5],
+        "two values": [1.0, 4.0],
+        "all null": [None, None],
+        "one hot value": [3.0] * 500 + [1.0, 9.0],
+    }
+    for label, values in cases.items():
+        df = spark.createDataFrame([(v,) for v in values], "x double").repartition(7)
+        want = df.agg(F.percentile("x", 0.5).alias("m")).first()["m"]
+        got = exact_median(df, "x").first()["median"]
+        assert (got is None and want is None) or abs(got - want) < 1e-12, (label, got, want)
