@@ -12,8 +12,9 @@ Two Structured Streaming queries, each with its own checkpoint:
    static sale dates (unknown sales are rejected here; lateness is decided in
    the JVM) and keyed by sale_id through a state holding the number of claims
    inserted on the sale.  Within a micro-batch a sale's new claims are taken
-   in ``received_at``, claim_id order, so each claim is judged against the
-   claims before it plus itself wherever the batch boundaries fall.  Flags go
+   in ``received_at`` (unknown first), claim_id order, so each claim is
+   judged against the claims before it plus itself wherever the batch
+   boundaries fall.  Flags go
    to the fraud log, one log batch per micro-batch, so a replayed micro-batch
    replaces its rows.
 
@@ -48,7 +49,7 @@ def _sale_counter(max_claims: int):
     earliest ``max_claims - before`` rows seen so far are held, so a sale with
     a third of a micro-batch's claims costs one chunk of memory.
     """
-    order = ["received_at", "claim_id"]
+    order = ["arrival", "claim_id"]
 
     def judge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         before = state.get[0] if state.exists else 0
@@ -124,10 +125,13 @@ def start_claim_flags(
     ensure_folder(spark, inserted_path)
     inserted = spark.readStream.schema(WARRANTY).parquet(inserted_path)
     late = F.coalesce(F.datediff(F.col("claim_date"), F.col("sale_date")) > F.lit(max_days), F.lit(False))
+    # Arrival order as microseconds, an unknown time first as in Spark's ascending order;
+    # a plain integer also spares the per-group timestamp conversion in Python.
+    arrival = F.coalesce(F.unix_micros("received_at"), F.lit(-(2**63)).cast("bigint"))
     dated = (
         inserted.where(F.col("sale_id").isNotNull())
         .join(sale_dates(sales), "sale_id")
-        .select("sale_id", "claim_id", "received_at", late.alias("late"))
+        .select("sale_id", "claim_id", arrival.alias("arrival"), late.alias("late"))
     )
     flags = dated.groupBy("sale_id").applyInPandasWithState(
         _sale_counter(max_claims), FLAG_SCHEMA, "inserted long", "append", GroupStateTimeout.NoTimeout

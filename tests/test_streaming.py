@@ -104,3 +104,35 @@ def test_claim_stream_hot_sale_and_repeated_records(spark, tmp_path):
     assert ("X", monitoring.REASON_LATE) in want
     assert len(want) == 12 + 57 - 12 + 1
     assert_same_rows(rows_of(got), want)
+
+
+def test_claim_stream_counts_a_claim_without_arrival_time_first(spark, tmp_path):
+    """Made-up claims: one of four claims on a sale has no arrival time, so it is the first inserted."""
+    import datetime as dt
+
+    from shoplens.sources.tables import Tables
+
+    day = dt.date(2023, 1, 1)
+    t0 = dt.datetime(2024, 1, 1)
+    claims = [
+        ("N1", day + dt.timedelta(days=3), "S1", "Pending", None),
+        ("N2", day + dt.timedelta(days=3), "S1", "Pending", t0 + dt.timedelta(minutes=1)),
+        ("N3", day + dt.timedelta(days=3), "S1", "Pending", t0 + dt.timedelta(minutes=2)),
+        ("N0", day + dt.timedelta(days=3), "S1", "Pending", t0 + dt.timedelta(minutes=3)),
+    ]
+    t = Tables(
+        category=spark.createDataFrame([], "x string"),
+        products=spark.createDataFrame([], "x string"),
+        stores=spark.createDataFrame([], "x string"),
+        sales=spark.createDataFrame([("S1", day, "ST1", "P1", 1, 1)], SALES),
+        warranty=spark.createDataFrame(claims, WARRANTY),
+    )
+    want = rows_of(monitoring.flag_claims(t))
+    assert want == [("N0", monitoring.REASON_EXCESSIVE)]
+    # One file, so all four claims meet in one micro-batch and their order there decides.
+    files = write_chunks(spark, t.warranty, "received_at", 1, WARRANTY)
+    source = str(tmp_path / "in")
+    os.makedirs(source)
+    feed(files, source, 0, 1)
+    stream = spark.readStream.schema(WARRANTY).parquet(source)
+    assert_same_rows(rows_of(flag_claims_stream(spark, stream, t.sales, str(tmp_path / "run"))), want)
