@@ -54,7 +54,10 @@ def powers(base: int, n: int) -> np.ndarray:
 
 @dataclass
 class Words:
-    """The words of several texts in order: text number, byte range and hash of each word."""
+    """The words of several texts in order: text number, byte range and hash of each word.
+
+    ``sums`` are running totals from which the hash of any byte range follows.
+    """
 
     data: np.ndarray
     offsets: np.ndarray
@@ -62,6 +65,12 @@ class Words:
     start: np.ndarray
     end: np.ndarray
     hash: np.ndarray
+    sums: np.ndarray
+
+    def range_hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of byte ranges."""
+        back = powers(pow(_BASE, -1, 1 << 64), len(self.data) + 1)[start]
+        return mix((self.sums[end] - self.sums[start]) * back + (end - start).astype(np.uint64))
 
     @property
     def counts(self) -> np.ndarray:
@@ -101,7 +110,7 @@ def find_words(column: pa.Array, fold_case: bool = True, breaks: np.ndarray | No
     n = len(data)
     if not n:
         none = np.empty(0, np.int64)
-        return Words(data, offsets, none, none, none, none.astype(np.uint64))
+        return Words(data, offsets, none, none, none, none.astype(np.uint64), np.zeros(1, np.uint64))
     space = _SPACE[data]
     opens, closes = np.empty(n, bool), np.empty(n, bool)
     opens[0], opens[1:] = True, space[:-1]
@@ -111,8 +120,9 @@ def find_words(column: pa.Array, fold_case: bool = True, breaks: np.ndarray | No
     start, end = np.flatnonzero(~space & opens), np.flatnonzero(~space & closes) + 1
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum((_FOLDED if fold_case else _EXACT)[data] * powers(_BASE, n), out=sums[1:])
-    hashed = mix((sums[end] - sums[start]) * powers(pow(_BASE, -1, 1 << 64), n)[start])
-    return Words(data, offsets, np.searchsorted(offsets, start, "right") - 1, start, end, hashed)
+    words = Words(data, offsets, np.searchsorted(offsets, start, "right") - 1, start, end, start, sums)
+    words.hash = words.range_hash(start, end)
+    return words
 
 
 def ngrams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
