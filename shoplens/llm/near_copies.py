@@ -27,8 +27,8 @@ from shoplens.llm.rarity import BUCKETS, bucket_of, load_rows, rank_classes, tot
 from shoplens.llm.words import distinct, find_words, mix, shingles, text_slices
 
 SKETCH = [f"s{i}" for i in range(8)]
-#: A list of ids is sent to every task only up to this many rows (about 30 MB).
-BROADCAST_ROWS = 1_000_000
+#: A list of ids is sent to every task only up to this many rows (about 60 MB).
+BROADCAST_ROWS = 2_000_000
 
 
 def _least(part: int | np.ndarray, percent: int) -> int | np.ndarray:
@@ -36,12 +36,15 @@ def _least(part: int | np.ndarray, percent: int) -> int | np.ndarray:
     return -(-part * percent // 100)
 
 
-class _Sets:
+class ShingleSets:
     """Distinct shingles of a slice of texts, and what identifies each text's set."""
 
     def __init__(self, column: pa.Array, n: int):
-        self.text, self.value = distinct(*shingles(find_words(column), n))
-        self.size = np.bincount(self.text, minlength=len(column))
+        self._fill(*distinct(*shingles(find_words(column), n)), len(column))
+
+    def _fill(self, text: np.ndarray, value: np.ndarray, count: int) -> None:
+        self.text, self.value = text, value
+        self.size = np.bincount(text, minlength=count)
         self.first = np.concatenate([[0], np.cumsum(self.size)])
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(self.value + np.uint64(1)))])
         self.id = mix(sums[self.first[1:]] - sums[self.first[:-1]] + self.size.astype(np.uint64)).view(np.int64)
@@ -68,7 +71,7 @@ def _profile(n: int):
 
         for batch in batches:
             for at, column in text_slices(batch.column(1)):
-                sets = _Sets(column, n)
+                sets = ShingleSets(column, n)
                 loads += np.bincount(bucket_of(sets.value), minlength=BUCKETS)
                 ids = batch.column(0).slice(at, len(column))
                 yield rows([ids, sets.size, sets.id, *sets.sketches().T, None, None], len(column))
@@ -102,7 +105,7 @@ def _keys(n: int, percent: int, boundary: int, classes):
         rank, seen = classes.value, np.empty(0, np.int64)
         for batch in batches:
             for _, column in text_slices(batch.column(1)):
-                sets = _Sets(column, n)
+                sets = ShingleSets(column, n)
                 new = np.zeros(len(column), bool)
                 new[np.unique(sets.id, return_index=True)[1]] = True
                 new &= ~np.isin(sets.id, seen)
@@ -134,14 +137,14 @@ def _set_rows(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, column in text_slices(batch.column(1)):
-                sets = _Sets(column, n)
+                sets = ShingleSets(column, n)
                 shingle = [sets.value[a:b].tobytes() for a, b in zip(sets.first, sets.first[1:])]
                 yield _batch({"set_id": sets.id, "shingles": pa.array(shingle, pa.binary())})
 
     return run
 
 
-def _check(percent: int):
+def verify_pairs(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -154,7 +157,7 @@ def _check(percent: int):
     return run
 
 
-def _may_link(percent: int) -> Column:
+def may_link(percent: int) -> Column:
     """Whether sizes and sketches of a pair (columns of ``a`` and ``b``) allow the similarity."""
     size = [F.col("a.size"), F.col("b.size")]
     differ = sum((F.bit_count(F.col(f"a.{s}").bitwiseXOR(F.col(f"b.{s}"))) for s in SKETCH[1:]), F.bit_count(F.col("a.s0").bitwiseXOR(F.col("b.s0"))))
@@ -180,19 +183,19 @@ def near_copies(texts: DataFrame, id_column: str = "doc_id", text_column: str =
     classes = spark.sparkContext.broadcast(rank_classes(loads))
     keys = texts.mapInArrow(_keys(words, percent, choose_boundary(loads, percent), classes), "key long, set_id long")
     shared = keys.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub != last").select("key", "hub").checkpoint()
-    lists = keys.join(_sent(shared), "key").distinct().checkpoint()
+    lists = keys.join(sent(shared), "key").distinct().checkpoint()
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Of the pairs (a, b) of set ids those that are similar enough."""
         pairs = pairs.distinct().checkpoint()
         ends = pairs.select("a").union(pairs.select("b")).distinct().toDF("set_id").join(sets, "set_id").select("id").distinct().checkpoint()
-        found = texts.join(_sent(ends), "id", "left_semi").mapInArrow(_set_rows(words), "set_id long, shingles binary").dropDuplicates(["set_id"]).checkpoint()
+        found = texts.join(sent(ends), "id", "left_semi").mapInArrow(_set_rows(words), "set_id long, shingles binary").dropDuplicates(["set_id"]).checkpoint()
         with_a = pairs.join(found.toDF("a", "shingles_a"), "a")
-        return with_a.join(found.toDF("b", "shingles_b"), "b").select("a", "b", "shingles_a", "shingles_b").mapInArrow(_check(percent), "a long, b long").checkpoint()
+        return with_a.join(found.toDF("b", "shingles_b"), "b").select("a", "b", "shingles_a", "shingles_b").mapInArrow(verify_pairs(percent), "a long, b long").checkpoint()
 
     hubs = lists.where("set_id != hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct()
     a, b = sets.alias("a"), sets.alias("b")
-    hubs = hubs.alias("p").join(a, F.col("p.a") == F.col("a.set_id")).join(b, (F.col("p.b") == F.col("b.set_id")) & _may_link(percent))
+    hubs = hubs.alias("p").join(a, F.col("p.a") == F.col("a.set_id")).join(b, (F.col("p.b") == F.col("b.set_id")) & may_link(percent))
     links = confirmed(hubs.select("p.a", "p.b"))
 
     groups = connected_components(links, "a", "b").toDF("set_id", "group")
@@ -202,7 +205,7 @@ def near_copies(texts: DataFrame, id_column: str = "doc_id", text_column: str =
     member = member.join(split, "key").join(sets.drop("id"), "set_id").checkpoint()
     a, b = member.alias("a"), member.alias("b")
     apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.group") != F.col("b.group"))
-    rest = a.join(b, apart & _may_link(percent)).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
+    rest = a.join(b, apart & may_link(percent)).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
     links = links.union(confirmed(rest))
 
     groups = connected_components(links, "a", "b").toDF("set_id", "group")
@@ -212,6 +215,6 @@ def near_copies(texts: DataFrame, id_column: str = "doc_id", text_column: str =
     return rows.join(named, "set_id", "left").select("id", F.col("size").alias("n_shingles"), own.alias("component_id"))
 
 
-def _sent(ids: DataFrame) -> DataFrame:
+def sent(ids: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if it is small; otherwise Spark shuffles it."""
     return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
