@@ -49,11 +49,16 @@ class ShingleSets:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(self.value + np.uint64(1)))])
         self.id = mix(sums[self.first[1:]] - sums[self.first[:-1]] + self.size.astype(np.uint64)).view(np.int64)
 
-    def sketches(self) -> np.ndarray:
-        """Per text 512 bits: the parity of the number of shingles that fall on each."""
-        bit = (mix(self.value) >> np.uint64(55)).astype(np.int64)
-        odd = np.bincount(self.text * 512 + bit, minlength=len(self.size) * 512) & 1
-        return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, 8)
+    def sketches(self, longs: int = 8) -> np.ndarray:
+        """Per text 64 bits for each long: the parity of the number of shingles that fall on each bit."""
+        bits = 64 * longs
+        bit = (mix(self.value) >> np.uint64(48)).astype(np.int64) % bits
+        odd = np.bincount(self.text * bits + bit, minlength=len(self.size) * bits) & 1
+        return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, longs)
+
+    def payload(self) -> list[bytes]:
+        """Each text's distinct shingles."""
+        return [self.value[a:b].tobytes() for a, b in zip(self.first, self.first[1:])]
 
 
 def _batch(columns: dict[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
@@ -133,17 +138,31 @@ def _keys(n: int, percent: int, boundary: int, classes):
     return run
 
 
-def _set_rows(n: int):
+def _payloads(make):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, column in text_slices(batch.column(1)):
-                sets = ShingleSets(column, n)
-                shingle = [sets.value[a:b].tobytes() for a, b in zip(sets.first, sets.first[1:])]
-                yield _batch({"set_id": sets.id, "shingles": pa.array(shingle, pa.binary())})
+                sets = make(column)
+                yield _batch({"set_id": sets.id, "shingles": pa.array(sets.payload(), pa.binary())})
 
     return run
 
 
+def similar_pairs(pairs: DataFrame, texts: DataFrame, sets: DataFrame, make, percent: int) -> DataFrame:
+    """Of the pairs (a, b) of set ids those with a Jaccard similarity of ``percent`` / 100 or more.
+
+    ``sets`` says which text (``id``) has a set, and ``make`` builds the :class:`ShingleSets` of a column
+    of texts.  Only the texts of these pairs are read again, and only their shingles are sent.
+    """
+    pairs = pairs.distinct().checkpoint()
+    ends = pairs.select("a").union(pairs.select("b")).distinct().toDF("set_id").join(sets.select("set_id", "id"), "set_id").checkpoint()
+    found = texts.join(sent(ends.select("id").distinct()), "id", "left_semi").mapInArrow(_payloads(make), "set_id long, shingles binary")
+    found = found.join(sent(ends.select("set_id")), "set_id", "left_semi")
+    with_a = found.toDF("a", "shingles_a").join(sent(pairs), "a")
+    both = with_a.join(found.toDF("b", "shingles_b"), "b").select("a", "b", "shingles_a", "shingles_b")
+    return both.mapInArrow(verify_pairs(percent), "a long, b long").distinct().checkpoint()
+
+
 def verify_pairs(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,13 +176,41 @@ def verify_pairs(percent: int):
     return run
 
 
-def may_link(percent: int) -> Column:
+def may_link(percent: int, sketch: list[str] = SKETCH) -> Column:
     """Whether sizes and sketches of a pair (columns of ``a`` and ``b``) allow the similarity."""
     size = [F.col("a.size"), F.col("b.size")]
-    differ = sum((F.bit_count(F.col(f"a.{s}").bitwiseXOR(F.col(f"b.{s}"))) for s in SKETCH[1:]), F.bit_count(F.col("a.s0").bitwiseXOR(F.col("b.s0"))))
+    bits = [F.bit_count(F.col(f"a.{s}").bitwiseXOR(F.col(f"b.{s}"))) for s in sketch]
+    differ = sum(bits[1:], bits[0])
     return (100 * F.least(*size) >= percent * F.greatest(*size)) & (differ * (100 + percent) <= (100 - percent) * (size[0] + size[1]))
 
 
+def link_sets(lists: DataFrame, sets: DataFrame, texts: DataFrame, make, percent: int, sketch: list[str] = SKETCH) -> DataFrame:
+    """Links (a, b) that connect all similar sets which share a key.
+
+    ``lists`` has ``key``, ``set_id`` and the list's ``hub``; ``sets`` has ``set_id``, ``id``, ``size`` and the
+    sketch.  First each set is compared with the hubs of its lists, then one member of each group with
+    one of another, and at last all members of groups that are still apart.
+    """
+    sets = sets.select("set_id", "id", "size", *sketch)
+    ends = [F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")]
+    hubs = lists.where("set_id != hub").select("set_id", "hub").distinct().join(sets, "set_id").alias("a")
+    pairs = hubs.join(sets.alias("b"), (F.col("a.hub") == F.col("b.set_id")) & may_link(percent, sketch)).select(ends)
+    links = similar_pairs(pairs, texts, sets, make, percent)
+    for last in (False, True):
+        groups = connected_components(links, "a", "b").toDF("set_id", "group")
+        member = lists.select("key", "set_id").join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id")).checkpoint()
+        split = member.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key", "low")
+        member = member.join(split, "key")
+        if not last:
+            member = member.groupBy("key", "group", "low").agg(F.min_by("set_id", F.xxhash64("key", "set_id")).alias("set_id"))
+        member = member.join(sets, "set_id").checkpoint()
+        a, b = member.alias("a"), member.alias("b")
+        apart = (F.col("a.set_id") < F.col("b.set_id")) if last else (F.col("b.group") == F.col("b.low"))
+        apart &= (F.col("a.key") == F.col("b.key")) & (F.col("a.group") != F.col("b.group"))
+        links = links.union(similar_pairs(a.join(b, apart & may_link(percent, sketch)).select(ends), texts, sets, make, percent))
+    return links
+
+
 def near_copies(texts: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Group texts whose sets of ``words``-word shingles have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -185,29 +232,7 @@ def near_copies(texts: DataFrame, id_column: str = "doc_id", text_column: str =
     shared = keys.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub != last").select("key", "hub").checkpoint()
     lists = keys.join(sent(shared), "key").distinct().checkpoint()
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """Of the pairs (a, b) of set ids those that are similar enough."""
-        pairs = pairs.distinct().checkpoint()
-        ends = pairs.select("a").union(pairs.select("b")).distinct().toDF("set_id").join(sets, "set_id").select("id").distinct().checkpoint()
-        found = texts.join(sent(ends), "id", "left_semi").mapInArrow(_set_rows(words), "set_id long, shingles binary").dropDuplicates(["set_id"]).checkpoint()
-        with_a = pairs.join(found.toDF("a", "shingles_a"), "a")
-        return with_a.join(found.toDF("b", "shingles_b"), "b").select("a", "b", "shingles_a", "shingles_b").mapInArrow(verify_pairs(percent), "a long, b long").checkpoint()
-
-    hubs = lists.where("set_id != hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct()
-    a, b = sets.alias("a"), sets.alias("b")
-    hubs = hubs.alias("p").join(a, F.col("p.a") == F.col("a.set_id")).join(b, (F.col("p.b") == F.col("b.set_id")) & may_link(percent))
-    links = confirmed(hubs.select("p.a", "p.b"))
-
-    groups = connected_components(links, "a", "b").toDF("set_id", "group")
-    member = lists.select("key", "set_id").join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
-    member = member.checkpoint()
-    split = member.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key")
-    member = member.join(split, "key").join(sets.drop("id"), "set_id").checkpoint()
-    a, b = member.alias("a"), member.alias("b")
-    apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.group") != F.col("b.group"))
-    rest = a.join(b, apart & may_link(percent)).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
-    links = links.union(confirmed(rest))
-
+    links = link_sets(lists, sets, texts, lambda column: ShingleSets(column, words), percent)
     groups = connected_components(links, "a", "b").toDF("set_id", "group")
     named = sets.select("set_id", "id").join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     named = named.select("set_id", "group").join(named.groupBy("group").agg(F.min("id").alias("component_id")), "group").select("set_id", "component_id")

@@ -18,9 +18,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.near_copies import SKETCH, ShingleSets, may_link, sent, verify_pairs
+from shoplens.llm.near_copies import ShingleSets, may_link, sent, similar_pairs
 from shoplens.llm.rarity import BUCKETS, load_rows, rank_classes, total_loads
-from shoplens.llm.words import distinct, find_words, mix, raw_bytes, shingles, text_slices
+from shoplens.llm.words import distinct, find_words, mix, raw_bytes, shingles, sort_within, text_slices
 
 _BITS = 44
 
@@ -46,16 +46,17 @@ def _lines(n: int):
     """Where each line stands and its set, and at the end the task's shingle counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loads, names = np.zeros(BUCKETS, np.int64), ["id", "line", "set_id", "part", "counts"]
+        loads, names = np.zeros(BUCKETS, np.int64), ["id", "line", "set_id", "size", "bits", "part", "counts"]
         for batch in batches:
             for at, column in text_slices(batch.column(1)):
                 sets = LineSets(column, n)
                 loads += np.bincount(sets.buckets(), minlength=BUCKETS)
                 ids = batch.column(0).take(pa.array(sets.row + at))
-                yield pa.record_batch([ids, pa.array(sets.line), pa.array(sets.id), pa.nulls(len(ids), pa.int64()), pa.nulls(len(ids), pa.binary())], names)
+                own = [pa.array(x) for x in (sets.line, sets.id, sets.size, sets.sketches(1)[:, 0])]
+                yield pa.record_batch([ids, *own, pa.nulls(len(ids), pa.int64()), pa.nulls(len(ids), pa.binary())], names)
         parts, counts = load_rows(loads)
         none = pa.nulls(len(parts), pa.int64())
-        yield pa.record_batch([none, none, none, pa.array(parts), pa.array(counts, pa.binary())], names)
+        yield pa.record_batch([none] * 5 + [pa.array(parts), pa.array(counts, pa.binary())], names)
 
     return run
 
@@ -74,30 +75,18 @@ def _prefixes(n: int, percent: int, classes):
                 seen = np.concatenate([seen, sets.id[new]])
                 use = new[sets.text]
                 text, hashed = sets.text[use], mix(sets.value[use])
-                ordered = np.lexsort(((rank[sets.buckets()[use]] << np.uint64(54)) | (hashed >> np.uint64(10)), text))
-                first = np.searchsorted(text, text)
-                place, size = np.arange(len(text)) - first, sets.size[text]
+                # rarest first: class of the bucket, then the hash
+                _, ordered = sort_within(text, (rank[sets.buckets()[use]] << np.uint64(34)) | (hashed >> np.uint64(30)), _BITS)
+                place, size = np.arange(len(text)) - np.searchsorted(text, text), sets.size[text]
                 front = place <= size + (-size * percent // 100)
                 yield pa.record_batch(
-                    [pa.array(hashed[ordered][front].view(np.int64)), pa.array(sets.id[text[front]]), pa.array((place[front] << 32) | size[front])],
+                    [pa.array(mix(ordered[front]).view(np.int64)), pa.array(sets.id[text[front]]), pa.array((place[front] << 32) | size[front])],
                     ["key", "set_id", "place"],
                 )
 
     return run
 
 
-def _members(n: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, column in text_slices(batch.column(1)):
-                sets = LineSets(column, n)
-                shingle = [sets.value[a:b].tobytes() for a, b in zip(sets.first, sets.first[1:])]
-                columns = [sets.id, sets.size, *sets.sketches().T, pa.array(shingle, pa.binary())]
-                yield pa.record_batch([pa.array(x) for x in columns], ["set_id", "size", *SKETCH, "shingles"])
-
-    return run
-
-
 def repeated_lines(texts: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Lines whose sets of ``words``-word shingles have a Jaccard similarity of ``percent`` / 100 or more with an earlier line.
 
@@ -107,38 +96,33 @@ def repeated_lines(texts: DataFrame, id_column: str = "doc_id", text_column: str
     null texts and rows with a null id take no part.
     """
     texts = texts.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
-    profile = texts.mapInArrow(_lines(words), "id long, line long, set_id long, part long, counts binary").checkpoint()
+    profile = texts.mapInArrow(_lines(words), "id long, line long, set_id long, size long, bits long, part long, counts binary").checkpoint()
     lines = profile.where("part is null").select("id", "line", "set_id")
-    firsts = lines.groupBy("set_id").agg(F.min(F.struct("id", "line")).alias("first"))
+    sets = profile.where("part is null").groupBy("set_id").agg(
+        F.min("id").alias("id"), F.min(F.struct("id", "line")).alias("first"), F.min("size").alias("size"), F.min("bits").alias("bits")
+    )
     classes = texts.sparkSession.sparkContext.broadcast(rank_classes(total_loads(profile.where("part is not null").select("part", "counts"))))
 
     keys = texts.mapInArrow(_prefixes(words, percent, classes), "key long, set_id long, place long").persist(StorageLevel.DISK_ONLY)
     shared = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low != high").select("key").checkpoint()
     lists = keys.join(sent(shared), "key").distinct().checkpoint()
     keys.unpersist()
-    wanted = lists.select("set_id").distinct().join(firsts, "set_id").checkpoint()
-    holders = sent(wanted.select("first.id").distinct().checkpoint())
-    members = texts.join(holders, "id", "left_semi").mapInArrow(_members(words), f"set_id long, size long, {', '.join(f'{s} long' for s in SKETCH)}, shingles binary")
-    members = members.dropDuplicates(["set_id"]).join(wanted, "set_id").checkpoint()
-    lists = lists.join(members.drop("shingles", "size"), "set_id").withColumn("size", F.expr("place & 4294967295")).withColumn("place", F.expr("place >> 32"))
+    lists = lists.withColumn("place", F.expr("place >> 32")).join(sets, "set_id").checkpoint()
 
     def matches(pairs: DataFrame) -> DataFrame:
-        """Of the pairs (a, earlier b) those that are similar enough."""
-        shingle = members.select("set_id", "shingles")
-        pairs = pairs.distinct().join(shingle.toDF("a", "shingles_a"), "a").join(shingle.toDF("b", "shingles_b"), "b")
-        return pairs.select("a", "b", "shingles_a", "shingles_b").mapInArrow(verify_pairs(percent), "a long, b long").checkpoint()
+        return similar_pairs(pairs, texts, sets, lambda column: LineSets(column, words), percent)
 
     a, b = lists.alias("a"), lists.alias("b")
     room = 1 + F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) - 1
-    fits = may_link(percent) & (room * (100 + percent) >= percent * (F.col("a.size") + F.col("b.size")))
-    earliest = lists.groupBy("key").agg(F.min(F.struct("first", "set_id", "size", "place", *SKETCH)).alias("b")).select("key", "b.*").alias("b")
+    fits = may_link(percent, ["bits"]) & (room * (100 + percent) >= percent * (F.col("a.size") + F.col("b.size")))
+    earliest = lists.groupBy("key").agg(F.min(F.struct("first", "set_id", "size", "place", "bits")).alias("b")).select("key", "b.*").alias("b")
     ends = [F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")]
     found = matches(a.join(earliest, (F.col("a.key") == F.col("b.key")) & (F.col("b.first") < F.col("a.first")) & fits).select(ends))
     open_sets = lists.join(found.select(F.col("a").alias("set_id")).distinct(), "set_id", "left_anti").alias("a")
     found = found.union(matches(open_sets.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("b.first") < F.col("a.first")) & fits).select(ends)))
 
-    similar = found.join(members.select(F.col("set_id").alias("b"), "first"), "b").groupBy(F.col("a").alias("set_id")).agg(F.min("first").alias("similar"))
-    firsts = firsts.join(similar, "set_id", "left").select("set_id", F.least("first", "similar").alias("first"))
+    similar = found.join(sets.select(F.col("set_id").alias("b"), "first"), "b").groupBy(F.col("a").alias("set_id")).agg(F.min("first").alias("similar"))
+    firsts = sets.join(similar, "set_id", "left").select("set_id", F.least("first", "similar").alias("first"))
     repeated = lines.join(firsts, "set_id").where("struct(id, line) > first")
     return repeated.select("id", "line", F.col("first.id").alias("first_id"), F.col("first.line").alias("first_line"))
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.graph import connected_components
-from shoplens.llm.near_copies import SKETCH, ShingleSets, may_link, sent, verify_pairs
+from shoplens.llm.near_copies import ShingleSets, link_sets, sent
 from shoplens.llm.words import distinct, find_words, mix, raw_bytes, shingles, text_slices
 
 _STOP = np.isin(np.arange(256), list(b".!?"))
@@ -52,7 +52,7 @@ class SentenceSets(ShingleSets):
         self.start, self.end = (bounds[long + i] - offsets[self.row] for i in (0, 1))
 
 
-_PLACES = ["id", "number", "words", "start", "end", "set_id"]
+_PLACES = ["id", "number", "words", "start", "end", "set_id", "size", "bits"]
 
 
 def _places(n: int, least: int):
@@ -60,7 +60,7 @@ def _places(n: int, least: int):
         for batch in batches:
             for at, column in text_slices(batch.column(1)):
                 s = SentenceSets(column, n, least)
-                columns = [batch.column(0).take(pa.array(s.row + at)), *map(pa.array, (s.number, s.words, s.start, s.end, s.id))]
+                columns = [batch.column(0).take(pa.array(s.row + at)), *map(pa.array, (s.number, s.words, s.start, s.end, s.id, s.size, s.sketches(1)[:, 0]))]
                 yield pa.record_batch(columns, _PLACES)
 
     return run
@@ -80,17 +80,6 @@ def _bands(n: int, least: int, bands: int):
     return run
 
 
-def _members(n: int, least: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, column in text_slices(batch.column(1)):
-                s = SentenceSets(column, n, least)
-                shingle = [s.value[a:b].tobytes() for a, b in zip(s.first, s.first[1:])]
-                yield pa.record_batch([pa.array(x) for x in (s.id, s.size, *s.sketches().T, pa.array(shingle, pa.binary()))], ["set_id", "size", *SKETCH, "shingles"])
-
-    return run
-
-
 def repeated_passages(texts: DataFrame, least_words: int = 30, sentence_words: int = 6, words: int = 5, percent: int = 80, recall: float = 0.99) -> DataFrame:
     """Passages of ``least_words`` or more words whose sentences recur in the corpus.
 
@@ -110,26 +99,8 @@ def repeated_passages(texts: DataFrame, least_words: int = 30, sentence_words: i
 
     places = texts.mapInArrow(_places(words, sentence_words), schema)
     wanted = sent(lists.select("set_id").distinct().checkpoint())
-    holders = places.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("id").alias("id")).select("id").distinct().checkpoint()
-    members = texts.join(sent(holders), "id", "left_semi").mapInArrow(_members(words, sentence_words), f"set_id long, size long, {', '.join(f'{s} long' for s in SKETCH)}, shingles binary")
-    members = members.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]).checkpoint()
-
-    def alike(pairs: DataFrame) -> DataFrame:
-        shingle = members.select("set_id", "shingles")
-        pairs = pairs.distinct().join(shingle.toDF("a", "shingles_a"), "a").join(shingle.toDF("b", "shingles_b"), "b")
-        return pairs.select("a", "b", "shingles_a", "shingles_b").mapInArrow(verify_pairs(percent), "a long, b long").checkpoint()
-
-    brief = members.drop("shingles")
-    ends = [F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")]
-    hubs = lists.where("set_id != hub").select("set_id", "hub").distinct().join(brief, "set_id").alias("a")
-    links = alike(hubs.join(brief.alias("b"), (F.col("a.hub") == F.col("b.set_id")) & may_link(percent)).select(ends))
-    groups = connected_components(links, "a", "b").toDF("set_id", "group")
-    member = lists.select("key", "set_id").join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id")).checkpoint()
-    split = member.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key")
-    member = member.join(split, "key").join(brief, "set_id").checkpoint()
-    a, b = member.alias("a"), member.alias("b")
-    apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.group") != F.col("b.group"))
-    links = links.union(alike(a.join(b, apart & may_link(percent)).select(ends)))
+    sets = places.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(*(F.min(c).alias(c) for c in ("id", "size", "bits"))).checkpoint()
+    links = link_sets(lists, sets, texts, lambda column: SentenceSets(column, words, sentence_words), percent, ["bits"])
     groups = connected_components(links, "a", "b").toDF("set_id", "group").checkpoint()
 
     copied = places.groupBy("set_id").agg(F.min("id").alias("low"), F.max("id").alias("high"))

@@ -153,18 +153,18 @@ def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(texts), np.concatenate(hashes)
 
 
-def distinct(text: np.ndarray, value: np.ndarray, bits: int = 54) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (text number, value) pairs in order; of the values the top ``bits`` bits count."""
-    keep = np.uint64(bits)
-    value = value >> np.uint64(64 - bits)
+def sort_within(text: np.ndarray, value: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order values of ``bits`` bits by text number, then by value."""
     if len(text) and int(text.max()) >> (64 - bits):
         order = np.lexsort((value, text))
-        text, value = text[order], value[order]
-        new = np.ones(len(text), bool)
-        new[1:] = (text[1:] != text[:-1]) | (value[1:] != value[:-1])
-        return text[new], value[new]
-    key = np.sort((text.astype(np.uint64) << keep) | value)
-    new = np.ones(len(key), bool)
-    new[1:] = key[1:] != key[:-1]
-    key = key[new]
-    return (key >> keep).astype(np.int64), key & np.uint64((1 << bits) - 1)
+        return text[order], value[order]
+    key = np.sort((text.astype(np.uint64) << np.uint64(bits)) | value)
+    return (key >> np.uint64(bits)).astype(np.int64), key & np.uint64((1 << bits) - 1)
+
+
+def distinct(text: np.ndarray, value: np.ndarray, bits: int = 54) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct (text number, value) pairs in order; of the values the top ``bits`` bits count."""
+    text, value = sort_within(text, value >> np.uint64(64 - bits), bits)
+    new = np.ones(len(text), bool)
+    new[1:] = (text[1:] != text[:-1]) | (value[1:] != value[:-1])
+    return text[new], value[new]
