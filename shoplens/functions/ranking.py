@@ -79,7 +79,7 @@ def rank_table(
         .join(F.broadcast(offsets), "_part")
         .select(
             *keys,
-            (F.lit(1) + F.col("_offset") + F.col("_before")).cast("int").alias(name),
+            (F.lit(1) + F.col("_offset") + F.col("_before")).cast("bigint").alias(name),
             *(["_rows"] if keep_counts else []),
         )
     )
@@ -153,7 +153,7 @@ def rank_tables(
     )
     # One row per ranked column: a proven bound.
     return ranked.join(F.broadcast(before), "_measure").select(
-        "_measure", "_value", (F.col("_rank") - F.col("_skip")).cast("int").alias("_rank")
+        "_measure", "_value", (F.col("_rank") - F.col("_skip")).cast("bigint").alias("_rank")
     )
 
 

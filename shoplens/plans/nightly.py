@@ -69,8 +69,11 @@ ANALYSES = [
     trends.country_monthly_sales,
     keystone.keystone_products,
     keystone.keystone_diagnostics,
+    monitoring.claim_lag_profile,
+    monitoring.flag_claims_by_store,
     summaries.store_scorecard,
     summaries.product_claim_summary,
+    approx.approx_distinct_products_sold,
     approx.approx_city_day_median_price,
     approx.approx_premium_price_threshold,
     quality.claims_backlog_by_status,

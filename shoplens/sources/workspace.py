@@ -1,13 +1,11 @@
 """Where jobs store their tables and cut lineage.
 
 A cluster names one shared folder in ``spark.checkpoint.dir``; stored tables and
-checkpoints go below it.  Only a local session without that setting gets a
-fresh temporary folder of its own, so tests and single-machine runs work.
+checkpoints go below it.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,13 +20,11 @@ def _configured_dir(spark: SparkSession) -> str | None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, set from the session or (local mode only) created."""
+    """The shared checkpoint folder, as the session names it."""
     sc = spark.sparkContext
     base = _configured_dir(spark)
     if base is None:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        base = tempfile.mkdtemp(prefix="shoplens-")
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
     return base.rstrip("/")

@@ -136,8 +136,15 @@ def start_claim_flags(
     flags = dated.groupBy("sale_id").applyInPandasWithState(
         _sale_counter(max_claims), FLAG_SCHEMA, "inserted long", "append", GroupStateTimeout.NoTimeout
     )
+
+    def store(batch: DataFrame, epoch: int) -> None:
+        # the log ranks the batch before it writes it: without this the counting runs twice
+        batch.persist()
+        append_flag_log(batch, log_path, epoch)
+        batch.unpersist()
+
     return (
-        flags.writeStream.foreachBatch(lambda batch, epoch: append_flag_log(batch, log_path, epoch))
+        flags.writeStream.foreachBatch(store)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()

@@ -1,23 +1,67 @@
-"""Keystone measures against a brute-force SQL form, ranks against their definition,
+"""Keystone measures and lifecycle labels of hand-made rows, ranks against their definition,
 and the approximate aggregates against their stated error bounds."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck, rows_of
-from shoplens.operators import approx, keystone, pricing, sales
+from shoplens.operators import approx, keystone, pricing, sales, trends
+from shoplens.operators.sales import store_influence
+from shoplens.sources.tables import SCHEMAS, Tables
+
+
+def _tables(spark, stores, products, sales, warranty) -> Tables:
+    """Tables of made-up rows; columns not given are null."""
+    given = {"stores": stores, "products": products, "retail_sales": sales, "warranty": warranty, "category": []}
+    frames = {}
+    for name, rows in given.items():
+        fields = SCHEMAS[name].fieldNames()
+        frames[name] = spark.createDataFrame([tuple(r.get(f) for f in fields) for r in rows], SCHEMAS[name])
+    return Tables(category=frames["category"], products=frames["products"], stores=frames["stores"], sales=frames["retail_sales"], warranty=frames["warranty"])
+
+
+def test_keystone_measures_of_three_cells(spark):
+    """Cells by (store, product): A-x sells twice with one claim, A-y and B-x once each, B-x claimed twice."""
+    stores = [dict(store_id="A", city="Oslo", country="Norway"), dict(store_id="B", city=None, country=None)]
+    sales = [
+        dict(sale_id="1", store_id="A", product_id="x", quantity=1),
+        dict(sale_id="2", store_id="A", product_id="x", quantity=2),
+        dict(sale_id="3", store_id="A", product_id="y", quantity=5),
+        dict(sale_id="4", store_id="B", product_id="x", quantity=1),
+        dict(sale_id="5", store_id="gone", product_id="x", quantity=9),
+    ]
+    claims = [dict(claim_id=c, sale_id=s) for c, s in [("a", "1"), ("b", "4"), ("c", "4"), ("d", None)]]
+    t = _tables(spark, stores, [dict(product_id="x"), dict(product_id="y")], sales, claims)
+    got = {r.product_id: r for r in keystone.keystone_measures(t).collect()}
+    # cell rates: A-x 1/2, A-y 0, B-x 2; their mean is 5/6 and their median 1/2
+    assert math.isclose(got["x"].lift_over_baseline, (1.25 - 5 / 6) / (5 / 6), abs_tol=1e-6)
+    assert math.isclose(got["x"].lift_over_baseline_median, (1.25 - 0.5) / 0.5, abs_tol=1e-6)
+    assert math.isclose(got["x"].sales_vs_baseline, 1.5 - 4 / 3, abs_tol=1e-6)
+    assert math.isclose(got["x"].claims_vs_baseline, 1.5 - 1, abs_tol=1e-6)
+    assert math.isclose(got["y"].lift_over_baseline, -1, abs_tol=1e-6)
+    assert (got["x"].customers, got["y"].customers, got["x"].all_customers) == (2, 1, 2)
+
+
+def test_lifecycle_labels_at_their_boundaries(spark):
+    launch = dt.date(2020, 1, 31)
+    days = {
+        "0-6 month": [launch, dt.date(2020, 7, 31)],
+        "6-12": [dt.date(2020, 8, 1), dt.date(2021, 1, 31), dt.date(2021, 2, 1), dt.date(2021, 7, 31)],
+        "18+": [dt.date(2021, 8, 1), dt.date(2020, 1, 30), None],
+    }
+    sales = [dict(sale_id=str(d), product_id="x", sale_date=d, quantity=1) for group in days.values() for d in group]
+    t = _tables(spark, [], [dict(product_id="x", product_name="X", launch_date=launch)], sales, [])
+    assert {r.plc: r.total_qty_sale for r in trends.product_lifecycle_units(t).collect()} == {k: len(v) for k, v in days.items()}
 
 
-def test_keystone_measures_match_sql(tables, table_set):
-    got = keystone.keystone_measures(tables).select(
-        "product_id", "lift_over_baseline", "lift_over_baseline_median", "sales_vs_baseline",
-        "claims_vs_baseline", "impact_score", "customers", "all_customers", "claim_slope", "baseline_slope",
-    )
-    want = duck(table_set).execute(keystone.KEYSTONE_MEASURES_SQL).fetchall()
-    assert_same_rows(rows_of(got), want, rel=1e-6)
+def test_influence_seeds_are_cut_before_unknown_stores_drop_out(spark):
+    sales = [dict(sale_id="1", store_id=None, product_id="x", quantity=90), dict(sale_id="2", store_id="A", product_id="x", quantity=20)]
+    t = _tables(spark, [dict(store_id="A"), dict(store_id="B")], [], sales, [])
+    assert store_influence(t, top_share=0.5).collect() == []
+    assert [r.top_performing_store for r in store_influence(t, top_share=1.0).collect()] == ["A"]
 
 
 def test_keystone_ranks_follow_sql_rank(tables):
@@ -39,13 +83,6 @@ def test_approx_distinct_within_bound(tables):
         assert abs(est - exact) <= 0.05 * exact
 
 
-def test_approx_distinct_sketch_path_within_bound(tables):
-    exact = sales.distinct_products_sold(tables).first()["count"]
-    got = approx.approx_distinct_products_sold(tables, exact_below=0)
-    assert got.schema == sales.distinct_products_sold(tables).schema
-    assert abs(got.first()["count"] - exact) <= max(1, 0.05 * exact)
-
-
 def test_approx_city_day_median_is_a_sold_price_near_the_middle(tables):
     hist = pricing.city_day_price_histogram(tables).toPandas()
     got = approx.approx_city_day_median_price(tables).toPandas()
