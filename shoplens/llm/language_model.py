@@ -54,8 +54,8 @@ class Model:
 
 
 def fold(ids: list[int | None], folds: int = 10) -> np.ndarray:
-    """CRC-32 of each id as text, modulo ``folds``; null ids are in no fold: -1."""
-    return np.array([-1 if i is None else zlib.crc32(str(i).encode()) % folds for i in ids], np.int64)
+    """CRC-32 of each id as text, modulo ``folds``; null ids are in fold 0."""
+    return np.array([0 if i is None else zlib.crc32(str(i).encode()) % folds for i in ids], np.int64)
 
 
 def _tokens(column: pa.Array, order: int) -> SimpleNamespace:
