@@ -123,7 +123,5 @@ def test_flag_log_replay_and_rising_ids(spark, tables):
     ids = again.select("log_id").distinct().count()
     assert ids == flags.count()
     both = monitoring.append_flag_log(flags.limit(5), log, batch_id=1)
-    top0 = both.where(F.col("log_id") < monitoring.BATCH_STRIDE).agg(F.max("log_id")).first()[0]
-    low1 = both.where(F.col("log_id") >= monitoring.BATCH_STRIDE).agg(F.min("log_id")).first()[0]
-    assert low1 > top0
+    assert {r.log_id for r in both.collect()} == set(range(1, ids + min(ids, 5) + 1))
     assert both.select("created_at").distinct().count() == 2
