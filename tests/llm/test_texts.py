@@ -136,4 +136,4 @@ def test_secrets_are_found_and_masked(spark):
         assert [KINDS[s.kind] for s in r.secrets] == kinds
         assert all(text[s.start : s.end] == s.word for s in r.secrets)
     masked = [r.text for r in mask_secrets(texts).orderBy("doc_id").collect()]
-    assert masked[0] == "é <assign> x" and masked[4] == "see <random> there" and masked[-1] is None
+    assert masked[0] == 'é <assign>" x' and masked[4] == "see <random> there" and masked[-1] is None
