@@ -314,6 +314,16 @@ def load_retail_tables(spark: SparkSession, path: str) -> DataFrame:
     return store.load_retail_tables(spark, path, run_folder(spark, "warehouse"))
 
 
+def scan_table(spark: SparkSession, path: str, name: str = "warranty") -> DataFrame:
+    """Every row of one of the five tables as stored."""
+    return source_tables.scan_table(load_tables(spark, path), name)
+
+
+def run_sql(spark: SparkSession, path: str, statement: str = source_tables.CLAIMS_PER_CATEGORY_AND_COUNTRY) -> DataFrame:
+    """Result of any SQL query over the five tables."""
+    return source_tables.run_sql(load_tables(spark, path), statement)
+
+
 def scan_sales(spark: SparkSession, path: str) -> DataFrame:
     """Every sales line as stored."""
     return source_tables.scan_sales(load_tables(spark, path))

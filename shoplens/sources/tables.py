@@ -184,6 +184,21 @@ def scan_table(t: Tables, name: str) -> DataFrame:
     return t.by_name(name)
 
 
+CLAIMS_PER_CATEGORY_AND_COUNTRY = """
+SELECT category_name, country, COUNT(*) AS total_claims
+FROM warranty JOIN retail_sales USING (sale_id) JOIN products USING (product_id)
+JOIN category USING (category_id) JOIN stores USING (store_id)
+GROUP BY category_name, country
+"""
+
+
+def run_sql(t: Tables, statement: str = CLAIMS_PER_CATEGORY_AND_COUNTRY) -> DataFrame:
+    """Result of any SQL query that names the five tables; they become temporary views of the session."""
+    for name in SCHEMAS:
+        t.by_name(name).createOrReplaceTempView(name)
+    return t.sales.sparkSession.sql(statement)
+
+
 def scan_sales(t: Tables) -> DataFrame:
     """Full scan of the sales lines: all six columns, every row, repeats kept."""
     return t.sales.select(*SALES_COLUMNS)
