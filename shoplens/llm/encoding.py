@@ -17,7 +17,9 @@ from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
@@ -25,7 +27,10 @@ from tokenizers import Encoding, Tokenizer
 from shoplens.llm.words import text_slices
 
 
-_AFTER_WORD = re.compile(rb"([a-z])([.,])(?=[ \n])")
+#: Bytes of text that are encoded at once; the more, the fewer runs are looked up again.
+ENCODED_BYTES = 1 << 22
+#: A full stop or comma that ends a word.
+AFTER_WORD = r"([a-z])([.,])([ \n])"
 
 
 class Unit(NamedTuple):
@@ -53,15 +58,14 @@ def _units(encoding: Encoding, begin: int, end: int) -> list[Unit]:
 class RunEncoder:
     """Encodes runs of text without blanks and keeps up to twice ``capacity`` results."""
 
-    def __init__(self, path: str, leaf: int = 16, capacity: int = 300_000):
+    def __init__(self, path: str, leaf: int = 16, capacity: int = 800_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special_ids = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         self.special = re.compile(f"({'|'.join(map(re.escape, self.special_ids))})" if self.special_ids else "(?!)")
-        self.special_bytes = [x.lower().encode() for x in self.special_ids]
         self.leaf, self.capacity = leaf, capacity
-        self.ids: dict[bytes, bytes] = {}
+        self.ids: dict[str, bytes] = {}
         self.older = self.ids
 
     def _join(self, text: str, left: list[Unit], right: list[Unit]) -> list[Unit]:
@@ -101,7 +105,7 @@ class RunEncoder:
             out.append([token for unit in level[0] for token in unit.ids])
         return out
 
-    def learn(self, runs: set[bytes]) -> None:
+    def learn(self, runs: set[str]) -> None:
         """Make sure that all these runs are known; of the others, those used lately stay known too."""
         missing = runs.difference(self.ids)
         if len(self.ids) + len(missing) > self.capacity:
@@ -110,27 +114,37 @@ class RunEncoder:
         known = missing.intersection(self.older)
         self.ids.update(zip(known, map(self.older.get, known)))
         missing = list(missing.difference(known))
-        texts = [x.decode() for x in missing]
-        short = [len(x) <= self.leaf for x in texts]
-        direct = iter(self.tokenizer.encode_batch_fast([t for t, s in zip(texts, short) if s], add_special_tokens=False))
-        joined = iter(self.encode_long([t for t, s in zip(texts, short) if not s]))
+        short = [len(x) <= self.leaf for x in missing]
+        direct = iter(self.tokenizer.encode_batch_fast([t for t, s in zip(missing, short) if s], add_special_tokens=False))
+        joined = iter(self.encode_long([t for t, s in zip(missing, short) if not s]))
         self.ids.update(zip(missing, [array("I", next(direct).ids if s else next(joined)).tobytes() for s in short]))
 
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        """Ids of each text in UTF-8, 4 bytes each in the machine's order."""
-        split = [self._fold(t).split() for t in texts]
-        self.learn(set().union(*split))
-        for runs in split:
-            yield b"".join(map(self.ids.__getitem__, runs))
+    def encode(self, column: pa.Array) -> Iterator[bytes]:
+        """Ids of each text of a large_binary column without nulls, 4 bytes each in the machine's order."""
+        texts = pc.ascii_split_whitespace(self._fold(column.cast(pa.large_string())))
+        runs = texts.flatten().dictionary_encode()
+        distinct = runs.dictionary.to_pylist()
+        self.learn(set(distinct))
+        known = [self.ids[x] for x in distinct]
+        size, run = np.array([len(x) // 4 for x in known], np.int64), runs.indices.to_numpy()
+        first, count = (np.cumsum(size) - size)[run], size[run]
+        ends = np.concatenate([[0], np.cumsum(count)])
+        ids = np.frombuffer(b"".join(known), np.uint32)[np.arange(ends[-1]) + np.repeat(first - ends[:-1], count)]
+        bounds = ends[texts.offsets.to_numpy() - texts.offsets[0].as_py()]
+        for begin, end in zip(bounds, bounds[1:]):
+            yield ids[begin:end].tobytes()
 
     def decode(self, ids: bytes) -> str:
         """Text of such ids, special tokens included."""
         return self.tokenizer.decode(memoryview(ids).cast("I").tolist(), skip_special_tokens=False)
 
-    def _fold(self, text: bytes) -> bytes:
+    def _fold(self, texts: pa.Array) -> pa.Array:
         """Lower-case A-Z and part words from a full stop or comma, as the tokenizer does, so that fewer runs differ."""
-        lower = text.lower()
-        return text if any(s in lower for s in self.special_bytes) else _AFTER_WORD.sub(rb"\1 \2", lower)
+        lower = pc.ascii_lower(texts)
+        folded = pc.replace_substring_regex(lower, AFTER_WORD, r"\1 \2\3")
+        for token in self.special_ids:
+            folded = pc.if_else(pc.match_substring(lower, token.lower()), texts, folded)
+        return folded
 
 
 @lru_cache(maxsize=1)
@@ -148,10 +162,10 @@ def _digests(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = run_encoder(path)
         for batch in batches:
-            for at, column in text_slices(batch.column(1)):
+            for at, column in text_slices(batch.column(1), ENCODED_BYTES, ENCODED_BYTES):
                 rows = [
                     (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(encoder.decode(ids).encode()).hexdigest())
-                    for ids in encoder.encode(column.to_pylist())
+                    for ids in encoder.encode(column)
                 ]
                 yield pa.record_batch([batch.column(0).slice(at, len(column)), *map(pa.array, zip(*rows))], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
@@ -162,8 +176,8 @@ def _ids(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = run_encoder(path)
         for batch in batches:
-            for at, column in text_slices(batch.column(1)):
-                rows = [(memoryview(ids).cast("I").tolist(), encoder.decode(ids)) for ids in encoder.encode(column.to_pylist())]
+            for at, column in text_slices(batch.column(1), ENCODED_BYTES, ENCODED_BYTES):
+                rows = [(memoryview(ids).cast("I").tolist(), encoder.decode(ids)) for ids in encoder.encode(column)]
                 ids, decoded = zip(*rows)
                 yield pa.record_batch([batch.column(0).slice(at, len(column)), pa.array(ids, pa.list_(pa.int32())), pa.array(decoded)], ["doc_id", "ids", "decoded"])
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.encoding import run_encoder
+from shoplens.llm.encoding import ENCODED_BYTES, run_encoder
 from shoplens.llm.words import text_slices
 
 END = np.array([1], np.uint32).tobytes()
@@ -26,9 +26,9 @@ def _pieces(path: str, size: int):
         encoder = run_encoder(path)
         names = ["doc_id", "piece", "start", "length", "ids_crc32"]
         for batch in batches:
-            for at, column in text_slices(batch.column(1)):
+            for at, column in text_slices(batch.column(1), ENCODED_BYTES, ENCODED_BYTES):
                 doc, rows = batch.column(0).slice(at, len(column)).to_pylist(), []
-                for i, ids in enumerate(encoder.encode(column.to_pylist())):
+                for i, ids in enumerate(encoder.encode(column)):
                     ids += END
                     for piece, start in enumerate(range(0, len(ids), 4 * size)):
                         part = ids[start : start + 4 * size]

@@ -78,15 +78,15 @@ class Words:
         return np.bincount(self.text, minlength=len(self.offsets) - 1)
 
 
-def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
-    """Cut a column of texts into runs of about ``limit`` bytes, with the row where each begins."""
+def text_slices(column: pa.Array, limit: int = SLICE_BYTES, rows: int = SLICE_ROWS) -> Iterator[tuple[int, pa.Array]]:
+    """Cut a column of texts into runs of about ``limit`` bytes and at most ``rows`` rows, with the row where each begins."""
     column = pc.fill_null(column.cast(pa.large_binary()), b"")
     sizes = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False))
     begin = 0
     while begin < len(column):
         before = sizes[begin - 1] if begin else 0
         stop = max(begin + 1, int(np.searchsorted(sizes, before + limit, "right")))
-        stop = min(stop, begin + SLICE_ROWS)
+        stop = min(stop, begin + rows)
         yield begin, column.slice(begin, stop - begin)
         begin = stop
 

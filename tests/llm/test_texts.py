@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from corpora import corpus, empty
 from pyspark.sql import functions as F
 from test_dedup import LOWER, WORD
@@ -30,7 +31,7 @@ def test_tree_concatenation_equals_the_library():
     library = Tokenizer.from_file(PATH)
     for leaf in (2, 16):
         encoder = RunEncoder(PATH, leaf, capacity=500)
-        for text, ids in zip(texts, encoder.encode([t.encode() for t in texts])):
+        for text, ids in zip(texts, encoder.encode(pa.array(texts, pa.large_binary()))):
             want = library.encode(text, add_special_tokens=False).ids
             assert np.frombuffer(ids, np.uint32).tolist() == want
             assert encoder.decode(ids) == library.decode(want, skip_special_tokens=False)
