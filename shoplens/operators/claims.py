@@ -467,14 +467,13 @@ def claim_propagation(t: Tables, days: int = 90, basket_col: str = "basket_id")
     The search runs on (source product, reached node) sets, never on node
     pairs: reaching from a set of nodes is the union of reaching from each.
     A frontier node a covers the claim days ``[max(a.claim + 1, a.sale),
-    a.sale + days]`` of its receipt, at most ``days + 1`` rows.  Per source
-    product, receipt and day only the smallest and largest covering product
-    are kept; a node b on that day is reached unless both equal b's own
-    product.  Work per round therefore grows with frontier rows times
-    ``days`` and with products times nodes, not with the square of a
-    receipt's lines.  Rising claim dates rule out cycles, so the rounds end
-    once no new node is reached.  Each round is stored in the shared folder,
-    which cuts the lineage.
+    a.sale + days]`` of its receipt, kept as an opening and a closing event.
+    A node b is reached if, on its day, more intervals are open than those of
+    its own product; two running sums per source product and receipt tell.
+    So work per round grows with frontier rows and with products times nodes,
+    whatever ``days`` is, and not with the square of a receipt's lines.
+    Rising claim dates rule out cycles, so the rounds end once no new node is
+    reached.  Each round is stored in the shared folder, which cuts the lineage.
     """
     spark = t.sales.sparkSession
     from shoplens.sources.workspace import run_folder
@@ -504,15 +503,20 @@ def claim_propagation(t: Tables, days: int = 90, basket_col: str = "basket_id")
         start = F.greatest(F.date_add("claim_date", 1), F.col("sale_date"))
         cover = (
             frontier.where(F.col("claim_date").isNotNull() & F.col("sale_date").isNotNull())
-            .select("src_product", "basket", "product_id", start.alias("lo"), F.date_add("sale_date", days).alias("hi"))
-            .where(F.col("lo") <= F.col("hi"))
-            .distinct()
-            .select("src_product", "basket", "product_id", F.explode(F.sequence("lo", "hi")).alias("day"))
-            .groupBy("src_product", "basket", "day")
-            .agg(F.min("product_id").alias("lo_product"), F.max("product_id").alias("hi_product"))
+            .select("src_product", "basket", "product_id", start.alias("lo"), F.date_add("sale_date", days + 1).alias("end"))
+            .where(F.col("lo") < F.col("end"))
         )
-        only_own = (F.col("lo_product") == F.col("own")) & (F.col("hi_product") == F.col("own"))
-        return cover.join(targets, ["basket", "day"]).where(~only_own).select("src_product", "nid").distinct()
+        opened = F.struct(F.col("lo").alias("day"), F.lit(1).alias("change"))
+        closed = F.struct(F.col("end").alias("day"), F.lit(-1).alias("change"))
+        events = cover.select("src_product", "basket", "product_id", F.inline(F.array(opened, closed)), F.lit(None).cast("long").alias("nid"))
+        asked = cover.select("src_product", "basket").distinct().join(targets, "basket")
+        asked = asked.select("src_product", "basket", F.col("own").alias("product_id"), "day", F.lit(0).alias("change"), "nid")
+        receipt = Window.partitionBy("src_product", "basket").orderBy("day")
+        product = Window.partitionBy("src_product", "basket", "product_id").orderBy("day")
+        counted = events.unionByName(asked).select(
+            "src_product", "nid", F.sum("change").over(receipt).alias("open"), F.sum("change").over(product).alias("own")
+        )
+        return counted.where(F.col("nid").isNotNull() & (F.col("open") > F.col("own"))).select("src_product", "nid")
 
     frontier = nodes.withColumn("src_product", F.col("product_id"))
     round_no = 0

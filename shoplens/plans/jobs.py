@@ -24,7 +24,7 @@ from shoplens.operators import (
 from shoplens.sources import store
 from shoplens.sources.tables import WARRANTY, load_tables
 from shoplens.sources import tables as source_tables
-from shoplens.sources.workspace import run_folder
+from shoplens.sources.workspace import checkpoint_root, run_folder
 from shoplens.streaming import claims as claim_stream
 from shoplens.streaming import sales as sales_stream
 
@@ -350,10 +350,18 @@ def write_clustered_sales(spark: SparkSession, path: str) -> DataFrame:
 
 
 def sales_for_product_clustered(spark: SparkSession, path: str) -> DataFrame:
-    """Write the clustered layout, then answer the one-product lookup from it."""
-    folder = run_folder(spark, "clustered-sales")
-    store.write_clustered_sales(load_tables(spark, path).sales, folder)
-    return store.sales_for_product_clustered(spark, folder)
+    """One product's sales lines, from the clustered copy of the table, which is written on first use."""
+    return store.sales_for_product_clustered(spark, _clustered_copy(spark, path))
+
+
+def clustered_sales_lookups(spark: SparkSession, path: str) -> DataFrame:
+    """Sales lines of a store, of a month and of large quantities, from the clustered copy of the table."""
+    return store.clustered_sales_lookups(spark, _clustered_copy(spark, path))
+
+
+def _clustered_copy(spark: SparkSession, path: str) -> str:
+    source = source_tables.table_path(path, "retail_sales")
+    return store.clustered_copy(load_tables(spark, path).sales, source, checkpoint_root(spark))
 
 
 def quarantine_invalid_sales(spark: SparkSession, path: str) -> DataFrame:
