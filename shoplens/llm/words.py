@@ -125,16 +125,19 @@ def find_words(column: pa.Array, fold_case: bool = True, breaks: np.ndarray | No
     return words
 
 
-def ngrams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word and hash of each run of ``n`` words that lies within one text."""
-    count = len(words.hash) - n + 1
-    if count <= 0:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    first = np.flatnonzero(words.text[:count] == words.text[n - 1 :])
+def _join_words(words: Words, first: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of the runs of ``n`` words that begin at the given words."""
     total = np.full(len(first), n, np.uint64)
     for k in range(n):
         total = mix(total * np.uint64(_BASE) + words.hash[first + k])
-    return first, total
+    return total
+
+
+def ngrams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of each run of ``n`` words that lies within one text."""
+    count = max(len(words.hash) - n + 1, 0)
+    first = np.flatnonzero(words.text[:count] == words.text[len(words.text) - count :])
+    return first, _join_words(words, first, n)
 
 
 def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -143,13 +146,13 @@ def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     A text of fewer than ``n`` words has its whole sequence as one shingle, one without words none.
     """
     counts = words.counts
-    texts, hashes = [], []
-    for k in range(1, n + 1):
-        first, value = ngrams(words, k) if k == n or (counts == k).any() else ngrams(words, len(words.hash) + 1)
-        of = words.text[first]
-        fits = slice(None) if k == n else counts[of] == k
-        texts.append(of[fits])
-        hashes.append(value[fits])
+    begin = np.cumsum(counts) - counts
+    first, value = ngrams(words, n)
+    texts, hashes = [words.text[first]], [value]
+    for k in range(1, n):
+        short = np.flatnonzero(counts == k)
+        texts.append(short)
+        hashes.append(_join_words(words, begin[short], k))
     return np.concatenate(texts), np.concatenate(hashes)
 
 
