@@ -41,6 +41,7 @@ class ShingleSets:
 
     def __init__(self, column: pa.Array, n: int):
         self._fill(*distinct(*shingles(find_words(column), n)), len(column))
+        self.row = np.arange(len(column))
 
     def _fill(self, text: np.ndarray, value: np.ndarray, count: int) -> None:
         self.text, self.value = text, value
@@ -139,11 +140,19 @@ def _keys(n: int, percent: int, boundary: int, classes):
 
 
 def _payloads(make):
+    """The sets of each text, each once."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, column in text_slices(batch.column(1)):
+            for at, column in text_slices(batch.column(1)):
                 sets = make(column)
-                yield _batch({"set_id": sets.id, "shingles": pa.array(sets.payload(), pa.binary())})
+                order = np.lexsort((sets.row, sets.id))
+                row, own = sets.row[order], sets.id[order]
+                new = np.ones(len(order), bool)
+                new[1:] = (row[1:] != row[:-1]) | (own[1:] != own[:-1])
+                ids = batch.column(0).take(pa.array(sets.row + at))
+                rows = _batch({"id": ids, "set_id": sets.id, "shingles": pa.array(sets.payload(), pa.binary())})
+                yield rows.take(pa.array(order[new]))
 
     return run
 
@@ -152,12 +161,12 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, sets: DataFrame, make, per
     """Of the pairs (a, b) of set ids those with a Jaccard similarity of ``percent`` / 100 or more.
 
     ``sets`` says which text (``id``) has a set, and ``make`` builds the :class:`ShingleSets` of a column
-    of texts.  Only the texts of these pairs are read again, and only their shingles are sent.
+    of texts.  Only the texts of these pairs are read again, and each set is sent from one text only.
     """
     pairs = pairs.distinct().checkpoint()
     ends = pairs.select("a").union(pairs.select("b")).distinct().toDF("set_id").join(sets.select("set_id", "id"), "set_id").checkpoint()
-    found = texts.join(sent(ends.select("id").distinct()), "id", "left_semi").mapInArrow(_payloads(make), "set_id long, shingles binary")
-    found = found.join(sent(ends.select("set_id")), "set_id", "left_semi")
+    found = texts.join(sent(ends.select("id").distinct()), "id", "left_semi").mapInArrow(_payloads(make), "id long, set_id long, shingles binary")
+    found = found.join(sent(ends), ["id", "set_id"], "left_semi").drop("id")
     with_a = found.toDF("a", "shingles_a").join(sent(pairs), "a")
     both = with_a.join(found.toDF("b", "shingles_b"), "b").select("a", "b", "shingles_a", "shingles_b")
     return both.mapInArrow(verify_pairs(percent), "a long, b long").distinct().checkpoint()
