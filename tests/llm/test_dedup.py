@@ -68,6 +68,27 @@ def test_shared_passage_is_found_in_both_texts(corpus):
     assert [found[i].kept for i in last] == [True, False]
 
 
+def test_passages_are_found_without_whole_shared_sentences(spark):
+    """All texts are made up of numbered words."""
+    own = lambda name, n: [f"{name}{i}" for i in range(n)]
+    part, left, right = own("p", 40), own("l", 19), own("r", 19)
+    texts = [
+        [*own("a", 30), *part, *own("b", 30)],
+        [*own("c", 7), *part, *own("d", 50)],
+        [*own("e", 20), *left, "end.", "One", *own("x", 5), "end.", *right, "end.", *own("f", 9)],
+        [*own("g", 33), *left, "end.", "One", *own("y", 5), "end.", *right, "end.", *own("h", 9)],
+        [*own("i", 20), *part[:25], *own("j", 20)],
+    ]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = {r.doc_id: (rows[r.doc_id][1].encode()[r.start : r.end].decode().split(), r.n_words, r.kept) for r in found}
+    assert len(found) == len(got) == 4
+    assert got[0] == (part, 40, True) and got[1] == (part, 40, False)
+    assert got[2] == (texts[2][20:-9], 47, True) and got[3] == (texts[3][33:-9], 47, False)
+    groups = {r.doc_id: set(r.groups) for r in found}
+    assert groups[0] & groups[1] and groups[2] & groups[3] and not groups[0] & groups[2]
+
+
 def test_near_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((6, 16))
