@@ -1,57 +1,50 @@
 """Scoring texts with an n-gram language model smoothed by deleted interpolation.
 
 The probability of a word mixes maximum-likelihood estimates of all orders; the weights depend on how
-frequent the context is and are learned by expectation-maximisation on a part of the training texts
+often the context was seen and are learned by expectation-maximisation on a part of the training texts
 whose counts are deleted from the estimates.
 
-Word counts are exact for every word.  Longer n-grams, and words that every task looks up, are kept
-from a relative frequency of ``share`` on.  No corpus has more than ``1 / share`` of them per order,
-so these tables stay small enough to send to all tasks, while their counts cover the whole corpus.
-The rare words of all texts meet their counts in parts of the vocabulary.
+The counts of all n-grams are exact, however rare they are, and no task holds them all.  Texts are
+taken in chunks.  Each chunk sends its distinct n-grams, with their counts, to parts by hash; a part
+adds up the counts of all chunks and answers each chunk with the totals of the n-grams it sent.  So an
+n-gram costs one entry per chunk, also if it is very common.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.words import find_words, mix, ngrams, text_slices
+from shoplens.llm.words import find_words, ngrams, text_slices
 
 #: Hash of the token that ends a text and precedes its first word.
 END = np.uint64(0x5851F42D4C957F2D)
-LEVELS = 24
-_TOTALS = "n long, total long, total_held long, items binary, counts binary, held binary"
-_COUNTS = "part long, items binary, counts binary, held binary"
+#: Contexts are told apart by their counts in powers of two.
+LEVELS = 40
+#: Bytes of text in a chunk; a single longer text is a chunk of its own.
+CHUNK_BYTES = 1 << 21
+#: Characters of text for each part of the n-gram counts.
+PART_CHARS = 5_000_000
 
 
 @dataclass
 class Model:
-    """Totals, frequent n-grams by order as sorted (items, counts, held-out counts), and weights by context."""
+    """Totals of the training texts and the weights of each order by context."""
 
     order: int
-    share: float
-    tokens: int = 0
-    held: int = 0
-    words: int = 0
-    parts: int = 8
-    tables: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=dict)
+    tokens: int
+    held: int
+    words: int
     weights: np.ndarray | None = None
 
-    def count(self, n: int, items: np.ndarray, held_out: bool) -> np.ndarray:
-        """Counts of n-grams, 0 where they are not frequent; ``held_out`` deletes the held-out part."""
-        known, counts, held = self.tables[n]
-        if not len(known):
-            return np.zeros(len(items), np.int64)
-        at = np.minimum(np.searchsorted(known, items), len(known) - 1)
-        return np.where(known[at] == items, counts[at] - held[at] if held_out else counts[at], 0)
-
 
 def fold(ids: list[int | None], folds: int = 10) -> np.ndarray:
     """CRC-32 of each id as text, modulo ``folds``; null ids are in fold 0."""
@@ -69,105 +62,145 @@ def _tokens(column: pa.Array, order: int) -> SimpleNamespace:
     return SimpleNamespace(text=text, hash=hashed, real=place >= order - 1)
 
 
-def _tally(n: int, model: Model):
-    """Counts of the n-grams of training texts whose shorter n-grams are all frequent, by part."""
+_ASKED = "part long, chunk long, n long, items binary, counts binary, held binary, ids array<long>"
+_COUNTED = "chunk long, ids array<long>, length binary, counts binary, held binary, tokens long, held_tokens long, words long"
 
-    parts = model.parts
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-
-        def rows() -> pa.RecordBatch:
-            items = np.concatenate([x for x, _, _ in waiting])
-            counts, held = (np.concatenate([x[i] for x in waiting]) for i in (1, 2))
-            order = np.argsort(items)
-            items, counts, held = items[order], counts[order], held[order]
-            first = np.flatnonzero(np.diff(items, prepend=~items[:1]))
-            sums = [np.add.reduceat(x, first) if len(first) else x for x in (counts, held)]
-            items = items[first]
-            cuts = np.searchsorted(items, np.array([(i << 64) // parts for i in range(1, parts)], np.uint64))
-            split = [[x.tobytes() for x in np.split(y, cuts)] for y in (items, *sums)]
-            return pa.record_batch([np.arange(parts), *(pa.array(x, pa.binary()) for x in split)], ["part", "items", "counts", "held"])
+def _pack(x: np.ndarray, ascending: bool = False) -> bytes:
+    """Compress whole numbers byte by byte of their width; ascending ones as differences."""
+    x = np.diff(x, prepend=x.dtype.type(0)) if ascending else np.ascontiguousarray(x)
+    planes = np.ascontiguousarray(x.view(np.uint8).reshape(-1, x.itemsize).T)
+    return len(x).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
-        for batch in batches:
-            folds = fold(batch.column(0).to_pylist())
-            for at, column in text_slices(batch.column(1)):
-                tokens = _tokens(column, model.order)
-                own = folds[at : at + len(column)]
-                first, items = ngrams(tokens, n)
-                use = own[tokens.text[first]] != 0
-                if n == 1:
-                    use &= tokens.real[first]
-                else:
-                    for shift in (0, 1):
-                        shorter = np.zeros(len(tokens.hash), bool)
-                        start, value = ngrams(tokens, n - 1)
-                        shorter[start] = model.count(n - 1, value, False) > 0
-                        use &= shorter[first + shift]
-                items, held = items[use], own[tokens.text[first[use]]] == 1
-                items, place, counts = np.unique(items, return_inverse=True, return_counts=True)
-                waiting.append((items, counts, np.bincount(place, weights=held, minlength=len(items)).astype(np.int64)))
-                size += len(items)
-                if size > 2_000_000:
-                    yield rows()
-                    waiting, size = [], 0
-        if size:
-            yield rows()
 
-    return run
+def _unpack(packed: bytes, kind: type, ascending: bool = False) -> np.ndarray:
+    size, width = int.from_bytes(packed[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(packed[8:], size * width, "zstd"), np.uint8).reshape(width, size)
+    x = np.ascontiguousarray(planes.T).view(kind).reshape(size)
+    return np.cumsum(x, dtype=kind) if ascending else x
 
 
-def _add(group: pa.Table) -> pa.Table:
-    items, counts, held = (np.frombuffer(b"".join(group[c].to_pylist()), k) for c, k in (("items", np.uint64), ("counts", np.int64), ("held", np.int64)))
-    items, place = np.unique(items, return_inverse=True)
-    sums = [np.bincount(place, weights=x, minlength=len(items)).astype(np.int64).tobytes() for x in (counts, held)]
-    return pa.table({"part": group["part"][:1], "items": [items.tobytes()], "counts": [sums[0]], "held": [sums[1]]})
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    kinds = {"long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
+    names, types = zip(*(c.split() for c in schema.split(", ")))
+    return pa.record_batch([pa.array(x, kinds[t]) for x, t in zip(zip(*rows), types)], list(names))
 
 
-def _frequent(least: float):
-    """Per part: number of n-grams, their total counts, and those with a count of ``least`` or more."""
+def _ask(order: int, parts: int):
+    """Each chunk's distinct n-grams by part, with their counts in training and in its held-out part.
+
+    A row with ``n`` = 0 holds the chunk itself: its words, their places and the texts' lengths.
+    """
+    borders = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for i in range(batch.num_rows):
-                items, counts, held = (np.frombuffer(batch.column(c)[i].as_buffer(), k) for c, k in ((1, np.uint64), (2, np.int64), (3, np.int64)))
-                often = counts >= least
-                row = [len(items), int(counts.sum()), int(held.sum()), *(x[often].tobytes() for x in (items, counts, held))]
-                yield pa.record_batch([pa.array([x]) for x in row], ["n", "total", "total_held", "items", "counts", "held"])
+            folds = fold(batch.column(0).to_pylist())
+            for at, column in text_slices(batch.column(1), CHUNK_BYTES, 1 << 20):
+                tokens, own = _tokens(column, order), folds[at : at + len(column)]
+                known, place = np.unique(tokens.hash, return_inverse=True)
+                length = np.bincount(tokens.text, minlength=len(column)).astype(np.uint32)
+                ids = batch.column(0).slice(at, len(column)).to_pylist()
+                rows = [(chunk % parts, chunk, 0, _pack(known, True), _pack(place.astype(np.uint32)), _pack(length), ids)]
+                for n in range(1, order + 1):
+                    first, items = ngrams(tokens, n)
+                    group = own[tokens.text[first]]
+                    train = (group != 0) & (tokens.real[first] | (n > 1))
+                    items, place = np.unique(items, return_inverse=True)
+                    sums = [np.bincount(place[x], minlength=len(items)).astype(np.uint32) for x in (train, train & (group == 1))]
+                    cuts = np.searchsorted(items, borders)
+                    split = zip(*(np.split(x, cuts) for x in (items, *sums)))
+                    rows += [(i, chunk, n, _pack(x, True), _pack(a), _pack(b), None) for i, (x, a, b) in enumerate(split)]
+                yield _batch(rows, _ASKED)
+                chunk += 1
 
     return run
 
 
-def _compare(model: Model, tokens: SimpleNamespace, held_out: bool) -> tuple[np.ndarray, ...]:
-    """For each real token: its item, its frequent count, its context's level, and estimates by order over the word's own."""
-    at = np.flatnonzero(tokens.real)
-    total = model.tokens - model.held * held_out
-    counts, word = {}, None
-    for n in range(1, model.order + 1):
-        first, items = ngrams(tokens, n)
-        word = items if n == 1 else word
-        counts[n] = np.zeros(len(tokens.hash), np.int64)
-        counts[n][first + n - 1] = model.count(n, items, held_out)
-    single = counts[1][at]
+def _answer(group: pa.Table) -> pa.Table:
+    """Add up one part's n-grams and give each chunk the totals of those it sent; chunk -1 gets the part's own totals."""
+    part = group["part"][0].as_py()
+    n = group["n"].to_numpy()
+    rows = [tuple(r.values()) for r in group.filter(pa.array(n == 0)).to_pylist()]
+    for order in np.unique(n[n > 0]).tolist():
+        own = group.filter(pa.array(n == order))
+        items, counts, held = (
+            [_unpack(x, k, c == "items") for x in own[c].to_pylist()] for c, k in (("items", np.uint64), ("counts", np.uint32), ("held", np.uint32))
+        )
+        known, place = np.unique(np.concatenate(items), return_inverse=True)
+        sums = [np.bincount(place, weights=np.concatenate(x), minlength=len(known)).astype(np.int64) for x in (counts, held)]
+        cuts = np.cumsum([len(x) for x in items])[:-1]
+        split = zip(own["chunk"].to_pylist(), *(np.split(x[place], cuts) for x in sums))
+        rows += [(part, chunk, order, None, _pack(a), _pack(b), None) for chunk, a, b in split]
+        if order == 1:
+            rows.append((part, -1, 0, None, None, None, [int(sums[0].sum()), int(sums[1].sum()), int((sums[0] > 0).sum())]))
+    return pa.Table.from_batches([_batch(rows, _ASKED)])
+
+
+def _gather(order: int):
+    """Put the answers for a chunk back to its tokens: for each order the counts of the n-grams that end there."""
+
+    def run(group: pa.Table) -> pa.Table:
+        chunk, n = group["chunk"][0].as_py(), group["n"].to_numpy()
+        if chunk < 0:
+            totals = np.sum(group["ids"].to_pylist(), axis=0).tolist()
+            return pa.Table.from_batches([_batch([(chunk, None, None, None, None, *totals)], _COUNTED)])
+        own = group.filter(pa.array(n == 0))
+        known, place, length = (_unpack(own[c][0].as_py(), k, c == "items") for c, k in (("items", np.uint64), ("counts", np.uint32), ("held", np.uint32)))
+        tokens = SimpleNamespace(text=np.repeat(np.arange(len(length)), length), hash=known[place])
+        found = np.zeros((2, order, len(place)), np.int64)
+        for k in range(1, order + 1):
+            answers = group.filter(pa.array(n == k)).sort_by("part")
+            first, items = ngrams(tokens, k)
+            place = np.unique(items, return_inverse=True)[1]
+            for i, c in enumerate(("counts", "held")):
+                found[i, k - 1, first + k - 1] = np.concatenate([_unpack(x, np.int64) for x in answers[c].to_pylist()])[place]
+        row = (chunk, own["ids"][0].as_py(), _pack(length), *(_pack(x.ravel()) for x in found), None, None, None)
+        return pa.Table.from_batches([_batch([row], _COUNTED)])
+
+    return run
+
+
+def count_ngrams(texts: DataFrame, order: int) -> tuple[Model, DataFrame]:
+    """Totals of the texts outside fold 0, and all texts in chunks with the training counts of their n-grams."""
+    parts = max(8, int(texts.select(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARS)
+    answers = texts.mapInArrow(_ask(order, parts), _ASKED).groupBy("part").applyInArrow(_answer, _ASKED)
+    counted = answers.groupBy("chunk").applyInArrow(_gather(order), _COUNTED).checkpoint()
+    totals = counted.where("chunk < 0").select("tokens", "held_tokens", "words").first() or (0, 0, 0)
+    return Model(order, *totals), counted.where("chunk >= 0").drop("tokens", "held_tokens", "words")
+
+
+def _compare(model: Model, row: dict, held_out: bool) -> tuple[np.ndarray, ...]:
+    """For each word and end of a chunk: its count, its context's level, estimates by order over the word's own, and its text.
+
+    ``held_out`` deletes the counts of the held-out part.
+    """
+    counts, held = (_unpack(row[c], np.int64).reshape(model.order, -1) for c in ("counts", "held"))
+    counts, total = (counts - held, model.tokens - model.held) if held_out else (counts, model.tokens)
+    length = _unpack(row["length"], np.uint32).astype(np.int64)
+    text = np.repeat(np.arange(len(length)), length)
+    at = np.flatnonzero(np.arange(len(text)) - np.repeat(np.cumsum(length) - length, length) >= model.order - 1)
+    single = counts[0][at]
     one = (single + 0.1) / (total + 0.1 * (model.words + 1))
     level, ratios = np.zeros(len(at), np.int64), [np.ones(len(at))]
     for n in range(2, model.order + 1):
-        context = counts[n - 1][at - 1]
-        ratios.append(np.where(single > 0, counts[n][at] / np.maximum(context, 1) / one, 0))
-        depth = np.log2(np.maximum(context / max(total * model.share, 1), 1)).astype(np.int64) + 1
+        context = counts[n - 2][at - 1]
+        ratios.append(np.where(single > 0, counts[n - 1][at] / np.maximum(context, 1) / one, 0))
+        depth = np.log2(np.maximum(context, 1)).astype(np.int64) + 1
         level = np.where(context > 0, (n - 2) * LEVELS + np.minimum(depth, LEVELS), level)
-    return word[at], single, level, np.stack(ratios, axis=1), tokens.text[at]
+    return single, level, np.stack(ratios, axis=1), text[at]
 
 
-def _evidence(model):
+def _evidence(model: Model):
     """Held-out tokens counted by context level and by their ratios in steps of a quarter of a power of two."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            folds = fold(batch.column(0).to_pylist())
-            for at, column in text_slices(batch.column(1)):
-                _, _, level, ratios, text = _compare(model.value, _tokens(column, model.value.order), True)
-                use = folds[at : at + len(column)][text] == 1
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                _, level, ratios, text = _compare(model, row, True)
+                use = fold(row["ids"])[text] == 1
                 steps = np.where(ratios > 0, np.clip(np.round(4 * np.log2(np.maximum(ratios, 1e-12))), -100, 150) + 101, 0).astype(np.int64)
                 cell = level
                 for column_steps in steps[:, 1:].T:
@@ -195,95 +228,26 @@ def learn_weights(cells: np.ndarray, counts: np.ndarray, order: int, steps: int
     return weights
 
 
-def train(texts: DataFrame, order: int = 3, share: float = 1e-6) -> tuple[Model, DataFrame]:
-    """Fit the model to the texts outside fold 0; also returns the exact counts of all words, by part."""
-    model = Model(order, share)
-    model.parts = max(8, int(texts.select(F.sum(F.length("text"))).first()[0] or 0) // 50_000_000)
-    vocabulary = None
-    for n in range(1, order + 1):
-        counts = texts.mapInArrow(_tally(n, model), _COUNTS).groupBy("part").applyInArrow(_add, _COUNTS)
-        if n == 1:
-            vocabulary = counts = counts.checkpoint()
-            model.tokens = counts.mapInArrow(_frequent(np.inf), _TOTALS).agg(F.sum("total")).first()[0] or 0
-        rows = counts.mapInArrow(_frequent(max(1, model.tokens * share)), _TOTALS).collect()
-        items, number, held = (np.frombuffer(b"".join(r[c] for r in rows), k) for c, k in (("items", np.uint64), ("counts", np.int64), ("held", np.int64)))
-        by = np.argsort(items)
-        model.tables[n] = items[by], number[by], held[by]
-        if n == 1:
-            model.words, model.held = sum(r.n for r in rows), sum(r.total_held for r in rows)
-    sent = texts.sparkSession.sparkContext.broadcast(model)
-    cells = texts.mapInArrow(_evidence(sent), "cell long, count long").groupBy("cell").agg(F.sum("count")).collect()
-    model.weights = learn_weights(*(np.array([r[i] for r in cells], np.int64) for i in (0, 1)), order)
-    return model, vocabulary
-
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
-_SENT = "part long, items binary, counts binary, place binary, ids binary, digests binary, sums binary"
-
-
-def _score(sent, parts: int):
-    """Per slice: what frequent words add to each text, and the rare words by part of the vocabulary."""
 
+def _score(model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model: Model = sent.value
         for batch in batches:
-            for at, column in text_slices(batch.column(1)):
-                word, count, level, ratios, text = _compare(model, _tokens(column, model.order), False)
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                count, level, ratios, text = _compare(model, row, False)
                 base = np.log10((count + 0.1) / (model.tokens + 0.1 * (model.words + 1)))
-                score = np.log10((model.weights[level] * ratios).sum(axis=1))
-                often, add = count > 0, lambda x: np.bincount(text, weights=x, minlength=len(column))
-                sums = np.stack([add(np.ones(len(text))), add(often), add(base * often), add(score + base * often)], axis=1)
-                ids = batch.column(0).slice(at, len(column)).fill_null(-(1 << 63)).to_numpy()
-                place = (np.arange(len(text)) - np.searchsorted(text, text)).astype(np.uint64)
-                digest = np.zeros(len(column), np.uint64)
-                np.add.at(digest, text, mix(word + mix(place)))
-                order = np.argsort(word[~often])
-                rare, text = word[~often][order], text[~often][order].astype(np.uint16)
-                cuts = np.searchsorted(rare, np.array([(i << 64) // parts for i in range(1, parts)], np.uint64))
-                own = int(digest[0] % np.uint64(parts))
-                rows = [
-                    (i, k.tobytes(), None, t.tobytes(), ids.tobytes(), digest.tobytes(), sums.tobytes() if i == own else None)
-                    for i, (k, t) in enumerate(zip(np.split(rare, cuts), np.split(text, cuts)))
-                ]
-                yield pa.record_batch([pa.array(x, pa.int64() if i == 0 else pa.binary()) for i, x in enumerate(zip(*rows))], [c.split()[0] for c in _SENT.split(", ")])
-
-    return run
-
-
-def _finish(tokens: int, words: int):
-    """Join the rare words of one part of the vocabulary with their counts; one row per text and slice."""
-
-    def run(group: pa.Table) -> pa.Table:
-        of_vocabulary = [x is not None for x in group["counts"].to_pylist()]
-        known = group.filter(pa.array(of_vocabulary))
-        items, counts = (np.frombuffer(b"".join(known[c].to_pylist()), k) for c, k in (("items", np.uint64), ("counts", np.int64)))
-        out = []
-        for row in group.filter(pa.array([not x for x in of_vocabulary])).select(["items", "place", "ids", "digests", "sums"]).to_batches(max_chunksize=1):
-            word, text, ids, digest = (np.frombuffer(row.column(i)[0].as_buffer(), k) for i, k in enumerate((np.uint64, np.uint16, np.int64, np.int64)))
-            count = np.zeros(len(word), np.int64)
-            if len(items):
-                at = np.minimum(np.searchsorted(items, word), len(items) - 1)
-                count = np.where(items[at] == word, counts[at], 0)
-            base = np.log10((count + 0.1) / (tokens + 0.1 * (words + 1)))
-            sums = np.zeros((len(ids), 5))
-            if row.column(4)[0].is_valid:
-                sums[:, :4] = np.frombuffer(row.column(4)[0].as_buffer(), np.float64).reshape(-1, 4)
-                sums[:, 4] = 1
-            sums[:, 1] += np.bincount(text, weights=count > 0, minlength=len(ids))
-            rare = np.bincount(text, weights=base, minlength=len(ids))
-            sums[:, 2] += rare
-            sums[:, 3] += rare
-            some = (sums[:, 4] > 0) | (np.bincount(text, minlength=len(ids)) > 0)
-            out.append(np.rec.fromarrays([ids[some], digest[some], *sums[some].T], names=_SUMS))
-        rows = np.concatenate(out) if out else np.rec.fromarrays([np.empty(0, np.int64)] * 2 + [np.empty(0)] * 5, names=_SUMS)
-        return pa.table({n: rows[n] for n in _SUMS})
+                score = base + np.log10((model.weights[level] * ratios).sum(axis=1))
+                texts = len(row["ids"])
+                known = np.bincount(text[count > 0], minlength=texts)
+                sums = [np.bincount(text, minlength=texts), known, *(np.bincount(text, weights=x, minlength=texts) for x in (base, score))]
+                yield pa.record_batch([pa.array(row["ids"], pa.int64()), *map(pa.array, sums)], [c.split()[0] for c in _SCORES.split(", ")])
 
     return run
 
 
-_SUMS = ["id", "digest", "n_tokens", "n_known", "base_score", "score", "copies"]
-
-
-def score_texts(texts: DataFrame, order: int = 3, share: float = 1e-6) -> DataFrame:
+def score_texts(texts: DataFrame, order: int = 3) -> DataFrame:
     """Train on nine tenths of ``texts`` (``doc_id``, ``text``) and score all of them.
 
     Ids whose CRC-32 as text is divisible by ten are held out of training.  Tokens are words without
@@ -293,19 +257,15 @@ def score_texts(texts: DataFrame, order: int = 3, share: float = 1e-6) -> DataFr
     Rows with a null id are held out too.
     """
     texts = texts.select(F.col("doc_id").cast("long"), "text")
-    model, vocabulary = train(texts, order, share)
-    sent = texts.sparkSession.sparkContext.broadcast(model)
-    rows = texts.mapInArrow(_score(sent, model.parts), _SENT)
-    none = [F.lit(None).cast("binary").alias(c) for c in ("place", "ids", "digests", "sums")]
-    sums = rows.union(vocabulary.select("part", "items", "counts", *none)).groupBy("part").applyInArrow(
-        _finish(model.tokens, model.words), "id long, digest long, n_tokens double, n_known double, base_score double, score double, copies double"
-    )
-    totals = sums.groupBy("id", "digest").agg(*(F.sum(c).alias(c) for c in _SUMS[2:]))
-    doc_id = F.expr(f"nullif(id, {-(1 << 63) + 1}L - 1L)")
-    return totals.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("long")))).select(
-        doc_id.alias("doc_id"),
-        (doc_id.isNull() | (F.crc32(F.col("id").cast("string")) % 10 == 0)).alias("held_out"),
-        *((F.col(c) / F.col("copies")).cast("long").alias(c) for c in ("n_tokens", "n_known")),
+    model, counted = count_ngrams(texts, order)
+    cells = counted.mapInArrow(_evidence(model), "cell long, count long").groupBy("cell").agg(F.sum("count")).collect()
+    model.weights = learn_weights(*(np.array([r[i] for r in cells], np.int64) for i in (0, 1)), order)
+    return counted.mapInArrow(_score(model), _SCORES).select(
+        "doc_id",
+        (F.col("doc_id").isNull() | (F.crc32(F.col("doc_id").cast("string")) % 10 == 0)).alias("held_out"),
+        "n_tokens",
+        "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"),
-        *((F.col(c) / F.col("copies")).alias(c) for c in ("base_score", "score")),
+        "base_score",
+        "score",
     )

@@ -77,6 +77,18 @@ def test_language_model_base_is_exact_and_model_beats_it(corpus, empty):
     assert score_texts(empty).collect() == []
 
 
+def test_rare_ngrams_count_in_a_large_corpus(spark):
+    """Word sequences seen three times among over three million tokens still tell which word follows; all texts are made up."""
+    ids = {k: [i for i in range(4000) if zlib.crc32(str(i).encode()) % 10 == k] for k in (0, 1, 2, 3)}
+    pairs = " ".join(f"left{i} right{i}" for i in range(200))
+    rows = [(i, " ".join(f"w{(i * 31 + k * k) % 977}" for k in range(9000))) for i in ids[3][:360]]
+    rows += [(ids[1][0], pairs), (ids[2][0], pairs), (ids[2][1], pairs), (ids[0][0], pairs), (ids[0][1], " ".join(sorted(pairs.split())))]
+    score = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()}
+    seen, unseen = (score[i] for i in ids[0][:2])
+    assert seen.train_tokens > 3_000_000 and math.isclose(seen.base_score, unseen.base_score)
+    assert seen.score > unseen.score + 100
+
+
 def test_quality_counts_and_verdicts(spark, corpus, empty):
     for r in judge_documents(corpus, None).join(corpus.select("doc_id", "text").distinct(), "doc_id").collect():
         words, seen, copies = WORD.findall(r.text or ""), set(), 0
