@@ -120,10 +120,11 @@ def _document_counts(terms: np.ndarray):
     return run
 
 
-def telling_terms(term: np.ndarray, toxic: np.ndarray, examples: tuple[int, int], most: int, least: float = 20.0, lift: float = 4.0, share: float = 0.02) -> np.ndarray:
+def telling_terms(term: np.ndarray, toxic: np.ndarray, examples: tuple[int, int], most: int, least: float = 20.0, lift: float = 4.0, texts: int = 5) -> np.ndarray:
     """Terms at least ``lift`` times as common in one kind of example, and surely so by the likelihood ratio of their counts.
 
-    A term must occur in the given ``share`` of its kind, so that a few copies of one text do not make its words telling.
+    A term must occur in ``texts`` examples of its kind, however many there are, so that terms of a rare
+    topic or language count too.  Copies should be given once, or they make the words of one text telling.
     """
     names, place = np.unique(term, return_inverse=True)
     seen = np.stack([np.bincount(place, weights=toxic == y, minlength=len(names)) for y in (0, 1)])
@@ -131,7 +132,7 @@ def telling_terms(term: np.ndarray, toxic: np.ndarray, examples: tuple[int, int]
     parts = [(seen, size), (size - seen, size)]
     gain = sum((x * np.log(np.maximum(x, 1e-9) / np.maximum(n * x.sum(axis=0) / size.sum(), 1e-9))).sum(axis=0) for x, n in parts)
     part = (seen + 0.5) / (size + 1)
-    gain[(np.maximum(part[0] / part[1], part[1] / part[0]) < lift) | (part.max(axis=0) < share)] = 0
+    gain[(np.maximum(part[0] / part[1], part[1] / part[0]) < lift) | (np.where(part[1] > part[0], seen[1], seen[0]) < texts)] = 0
     best = np.argsort(-gain, kind="stable")[:most]
     return np.sort(names[best[2 * gain[best] >= least]])
 
@@ -151,8 +152,9 @@ def fit_index(texts: DataFrame, labels: DataFrame, sample: int = 3000, terms: in
     if len(set(toxic.tolist())) < 2:
         return None
     split = [(np.frombuffer(r.terms, np.uint64), np.frombuffer(r.counts, np.int64)) for r in rows]
-    of = np.repeat(toxic, [len(t) for t, _ in split])
-    names = telling_terms(np.concatenate([t for t, _ in split]), of, (int((toxic == 0).sum()), int(toxic.sum())), terms)
+    once = list({(r.toxic, r.terms, r.counts): i for i, r in enumerate(rows)}.values())
+    of = np.repeat(toxic[once], [len(split[i][0]) for i in once])
+    names = telling_terms(np.concatenate([split[i][0] for i in once]), of, (int((toxic[once] == 0).sum()), int(toxic[once].sum())), terms)
     if not len(names):
         return None
     counts = dict(texts.select("doc_id", "text").mapInArrow(_document_counts(names), "term long, count long").groupBy("term").agg(F.sum("count")).collect())

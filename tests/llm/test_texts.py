@@ -19,7 +19,7 @@ from shoplens.llm.language_model import score_texts
 from shoplens.llm.line_quality import fit_line_model, judge_documents
 from shoplens.llm.packing import pack_documents, plan_bins
 from shoplens.llm.secrets import KINDS, find_secrets, mask_secrets
-from shoplens.llm.toxicity import fit_index, score_toxicity
+from shoplens.llm.toxicity import fit_index, score_toxicity, telling_terms
 
 PATH = tokenizer_path("word_bpe_49k.json")
 
@@ -130,6 +130,13 @@ def test_toxicity_follows_the_examples(spark, empty):
     assert {r.score for r in score_toxicity(texts, None).collect()} == {0.0}
 
 
+def test_terms_of_a_rare_topic_are_telling():
+    """Term 1 is in 16 of 1,000 toxic examples, term 2 in 4, term 3 in all examples."""
+    toxic = np.repeat([1, 1, 1, 0], [16, 4, 1000, 1000])
+    term = np.repeat(np.array([1, 2, 3, 3], np.uint64), [16, 4, 1000, 1000])
+    assert telling_terms(term, toxic, (1000, 1000), 10).tolist() == [1]
+
+
 def test_secrets_are_found_and_masked(spark):
     """All keys are made up."""
     key = "q7Zp2LxV9cTn4RkW8sYd3HmB6gJf"
