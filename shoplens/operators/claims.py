@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.expressions import exact_percent, period_start, price_band, with_scalars, year_range
 from shoplens.functions.facts import claims_per_sale, pairs
 from shoplens.sources.tables import Tables
+from shoplens.sources.workspace import run_folder
 
 
 def stores_without_claims(t: Tables) -> DataFrame:
@@ -464,82 +465,79 @@ def claim_propagation(t: Tables, days: int = 90, basket_col: str = "basket_id")
     when their lines share a receipt, have different products, b's claim is
     strictly later than a's and 0 to ``days`` days after a's sale.
 
-    The search runs on (source product, reached node) sets, never on node
-    pairs: reaching from a set of nodes is the union of reaching from each.
-    A frontier node a covers the claim days ``[max(a.claim + 1, a.sale),
-    a.sale + days]`` of its receipt, kept as an opening and a closing event.
-    A node b is reached if, on its day, more intervals are open than those of
-    its own product; two running sums per source product and receipt tell.
-    So work per round grows with frontier rows and with products times nodes,
-    whatever ``days`` is, and not with the square of a receipt's lines.
-    Rising claim dates rule out cycles, so the rounds end once no new node is
+    Claims alike in receipt, product and day are reached together, so the
+    search runs on (source product, receipt, product, day) rows.  A claim of the
+    frontier covers the days ``[max(claim + 1, sale), sale + days]`` of its
+    receipt, which count as one more interval open at the first day and one less
+    after the last.  Those changes are summed per day before running sums tell
+    how many intervals are open: no window holds more rows than the calendar
+    has days, however many claims a receipt has.  A product is reached on a day
+    if more intervals are open than its own.
+
+    Rising claim dates rule out cycles, so the rounds end once nothing new is
     reached.  Each round is stored in the shared folder, which cuts the lineage.
     """
     spark = t.sales.sparkSession
-    from shoplens.sources.workspace import run_folder
-
     folder = run_folder(spark, "claim-propagation")
-    nodes_path, reached_path = f"{folder}/nodes", f"{folder}/reached"
-    (
-        t.warranty.where(F.col("sale_id").isNotNull())
+    claimed = (
+        t.warranty.where(F.col("sale_id").isNotNull() & F.col("claim_date").isNotNull())
         .select("claim_id", "claim_date", "sale_id")
-        .join(
-            t.sales.select("sale_id", "sale_date", "product_id", F.col(basket_col).alias("basket")),
-            "sale_id",
-        )
+        .join(t.sales.select("sale_id", "sale_date", "product_id", F.col(basket_col).alias("basket")), "sale_id")
         .where(F.col("basket").isNotNull() & F.col("product_id").isNotNull())
-        .select("claim_id", "claim_date", "sale_date", "product_id", "basket")
-        .distinct()
-        .withColumn("nid", F.monotonically_increasing_id())
-        .write.parquet(nodes_path)
-    )
-    nodes = spark.read.parquet(nodes_path)
-    targets = nodes.where(F.col("claim_date").isNotNull()).select(
-        "nid", "basket", F.col("claim_date").alias("day"), F.col("product_id").alias("own")
+        .select("basket", "product_id", F.col("claim_date").alias("day"), "sale_date", "claim_id")
     )
+    several = claimed.groupBy("basket").agg(F.min("product_id").alias("a"), F.max("product_id").alias("b")).where("a < b")
+    claimed.join(several, "basket", "left_semi").distinct().write.parquet(f"{folder}/claims")
+    claimed = spark.read.parquet(f"{folder}/claims")
+    place = ["basket", "product_id", "day"]
 
-    def successors(frontier: DataFrame) -> DataFrame:
-        """(src_product, nid) of every node one step after a frontier row (src_product, node columns)."""
-        start = F.greatest(F.date_add("claim_date", 1), F.col("sale_date"))
-        cover = (
-            frontier.where(F.col("claim_date").isNotNull() & F.col("sale_date").isNotNull())
-            .select("src_product", "basket", "product_id", start.alias("lo"), F.date_add("sale_date", days + 1).alias("end"))
-            .where(F.col("lo") < F.col("end"))
-        )
-        opened = F.struct(F.col("lo").alias("day"), F.lit(1).alias("change"))
-        closed = F.struct(F.col("end").alias("day"), F.lit(-1).alias("change"))
-        events = cover.select("src_product", "basket", "product_id", F.inline(F.array(opened, closed)), F.lit(None).cast("long").alias("nid"))
-        asked = cover.select("src_product", "basket").distinct().join(targets, "basket")
-        asked = asked.select("src_product", "basket", F.col("own").alias("product_id"), "day", F.lit(0).alias("change"), "nid")
-        receipt = Window.partitionBy("src_product", "basket").orderBy("day")
-        product = Window.partitionBy("src_product", "basket", "product_id").orderBy("day")
-        counted = events.unionByName(asked).select(
-            "src_product", "nid", F.sum("change").over(receipt).alias("open"), F.sum("change").over(product).alias("own")
-        )
-        return counted.where(F.col("nid").isNotNull() & (F.col("open") > F.col("own"))).select("src_product", "nid")
-
-    frontier = nodes.withColumn("src_product", F.col("product_id"))
+    new = claimed.select(F.col("product_id").alias("source"), *place).distinct()
     round_no = 0
     while True:
-        step = successors(frontier)
+        step = _reached_next(new.join(claimed.select(*place, "sale_date").distinct(), place), claimed.select(*place).distinct(), days)
         if round_no:
-            step = step.join(spark.read.parquet(reached_path), ["src_product", "nid"], "left_anti")
-        step.write.parquet(f"{reached_path}/round={round_no}")
-        new = spark.read.parquet(f"{reached_path}/round={round_no}")
+            step = step.join(spark.read.parquet(f"{folder}/reached"), ["source", *place], "left_anti")
+        step.write.parquet(f"{folder}/reached/round={round_no}")
+        new = spark.read.parquet(f"{folder}/reached/round={round_no}")
         if new.isEmpty():
             break
-        frontier = new.join(nodes, "nid")
         round_no += 1
-    reached = spark.read.parquet(reached_path).select("src_product", "nid")
     return (
-        reached.join(nodes.select("nid", "claim_id"), "nid")
-        .select(F.col("src_product").alias("product_id"), "claim_id")
+        spark.read.parquet(f"{folder}/reached")
+        .join(claimed, place)
+        .select(F.col("source").alias("product_id"), "claim_id")
         .distinct()
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("propagated_claim_count"))
     )
 
 
+def _reached_next(frontier: DataFrame, places: DataFrame, days: int) -> DataFrame:
+    """(source, basket, product_id, day) of every place one step after the frontier's claims."""
+    receipt = ["source", "basket"]
+    first = F.greatest(F.date_add("day", 1), F.col("sale_date"))
+    after = F.date_add("sale_date", days + 1)
+    changes = (
+        frontier.where(F.col("sale_date").isNotNull() & (first < after))
+        .withColumn("changes", F.array(F.struct(first.alias("on"), F.lit(1).alias("n")), F.struct(after.alias("on"), F.lit(-1).alias("n"))))
+        .select(*receipt, "product_id", F.inline("changes"))
+        .groupBy(*receipt, "product_id", F.col("on").alias("day"))
+        .agg(F.sum("n").alias("change"))
+    )
+
+    def open_on(asked: DataFrame, changes: DataFrame, keys: list[str], name: str) -> DataFrame:
+        """``asked``, distinct by ``keys`` and day, with the number of intervals open on that day."""
+        rows = changes.withColumn("asked", F.lit(False)).unionByName(asked.withColumns({"change": F.lit(0), "asked": F.lit(True)}), True)
+        so_far = Window.partitionBy(*keys).orderBy("day")
+        return rows.withColumn(name, F.sum("change").over(so_far)).where("asked").drop("asked", "change")
+
+    per_receipt = changes.groupBy(*receipt, "day").agg(F.sum("change").alias("change"))
+    asked = per_receipt.select(*receipt).distinct().join(places.select("basket", "day").distinct(), "basket")
+    busy = open_on(asked, per_receipt, receipt, "open").where(F.col("open") > 0)
+    products = open_on(busy.join(places, ["basket", "day"]), changes, [*receipt, "product_id"], "own")
+    return products.where(F.col("open") > F.col("own")).select(*receipt, "product_id", "day")
+
+
 CLAIM_PROPAGATION_SQL = """
 WITH RECURSIVE nodes AS (
   SELECT DISTINCT w.claim_id, w.claim_date, s.sale_date, s.product_id, s.basket_id
