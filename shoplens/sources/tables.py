@@ -115,12 +115,12 @@ class Tables:
     warranty: DataFrame
 
     def by_name(self, name: str) -> DataFrame:
+        """The table stored as ``name``; any other name is a KeyError."""
         return {
             "category": self.category,
             "products": self.products,
             "stores": self.stores,
             "retail_sales": self.sales,
-            "sales": self.sales,
             "warranty": self.warranty,
         }[name]
 

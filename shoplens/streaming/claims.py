@@ -1,91 +1,67 @@
 """Flag suspicious claims continuously as claim records arrive.
 
-Two Structured Streaming queries, each with its own checkpoint:
-
-1. ``inserted``: a streaming aggregation keyed by claim_id, all in the JVM,
-   keeps each claim's earliest record and the timestamps of the first and the
-   latest micro-batch that carried it.  Claims whose first micro-batch is the
-   current one are the newly inserted claims; each micro-batch publishes them
-   once as its own folder (``epoch=<n>``), so a replayed micro-batch adds
-   nothing.
-2. ``flags``: the inserted claims, streamed from those folders, joined to the
-   static sale dates (unknown sales are rejected here; lateness is decided in
-   the JVM) and keyed by sale_id through a state holding the number of claims
-   inserted on the sale.  Within a micro-batch a sale's new claims are taken
-   in ``received_at`` (unknown first), claim_id order, so each claim is
-   judged against the claims before it plus itself wherever the batch
-   boundaries fall.  Flags go
-   to the fraud log, one log batch per micro-batch, so a replayed micro-batch
-   replaces its rows.
-
-Spark allows one such grouped state per query, hence the two queries.  State
-never expires (no watermark, no timeout): a late claim still counts.  For
-large state, run the session with the RocksDB state store provider.
+One Structured Streaming query, all in the JVM.  A streaming aggregation keyed by claim_id keeps each
+claim's earliest record and the timestamps of the first and the latest micro-batch that carried it;
+claims whose first micro-batch is the current one are the newly inserted claims.  For each
+micro-batch they are
+
+1. stored once, as a folder of their own (``epoch=<n>``) of the inserted claims, and
+2. joined to the claims that earlier micro-batches inserted on the same sales.  Together with their
+   order of arrival, unknown arrival times first, this tells how many claims each sale had before
+   them, wherever the borders between micro-batches fall.  The flags go to the fraud log as one batch.
+
+A micro-batch that is replayed finds its folder, looks at earlier folders only, and replaces its batch
+of the log, so nothing is added twice.  No state expires: a late claim still counts.  Per micro-batch
+the sale ids of all earlier claims are read once, so the trigger interval should grow with the table.
+For large state, run the session with the RocksDB state store provider.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shoplens.functions.expressions import REASON_EXCESSIVE, REASON_LATE
-from shoplens.operators.monitoring import append_flag_log, read_flag_log, sale_dates
-from shoplens.sources.store import ensure_folder, path_exists, publish_once
-from shoplens.sources.tables import WARRANTY, WARRANTY_COLUMNS
+from shoplens.operators.monitoring import append_flag_log, judge, read_flag_log, sale_dates
+from shoplens.sources.store import path_exists, publish_once
+from shoplens.sources.tables import WARRANTY_COLUMNS
 
 FLAG_SCHEMA = "claim_id string, reason string"
 
 
-def _sale_counter(max_claims: int):
-    """Per sale and micro-batch: flag late claims, and claims past the first ``max_claims`` of the sale.
+def flag_inserted(
+    new: DataFrame, earlier: DataFrame, sales: DataFrame, max_days: int = 365, max_claims: int = 3
+) -> DataFrame:
+    """Flags of newly inserted claims, given the claims inserted before them.
 
-    The group's rows arrive in chunks and are never gathered: only the
-    earliest ``max_claims - before`` rows seen so far are held, so a sale with
-    a third of a micro-batch's claims costs one chunk of memory.
+    Only the first ``max_claims`` new claims of a sale are ranked, which Spark limits per task before
+    the shuffle; all others are over the limit in any case.
     """
-    order = ["arrival", "claim_id"]
-
-    def judge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = state.get[0] if state.exists else 0
-        free = max(0, max_claims - before)
-        seen = 0
-        held = None
-        late_ids, over_ids = [], []
-        for rows in batches:
-            seen += len(rows)
-            late = rows["late"].to_numpy(dtype=bool)
-            if late.any():
-                late_ids.append(rows["claim_id"].to_numpy()[late])
-            pool = rows if held is None else pd.concat([held, rows], ignore_index=True)
-            if len(pool) > free:
-                pool = pool.sort_values(order, kind="stable")
-                over = pool.iloc[free:]
-                over_ids.append(over["claim_id"].to_numpy()[~over["late"].to_numpy(dtype=bool)])
-                pool = pool.iloc[:free]
-            held = pool
-        state.update((before + seen,))
-        if late_ids or over_ids:
-            late_ids = np.concatenate(late_ids) if late_ids else np.empty(0, dtype=object)
-            over_ids = np.concatenate(over_ids) if over_ids else np.empty(0, dtype=object)
-            if len(late_ids) or len(over_ids):
-                yield pd.DataFrame(
-                    {
-                        "claim_id": np.concatenate([late_ids, over_ids]),
-                        "reason": [REASON_LATE] * len(late_ids) + [REASON_EXCESSIVE] * len(over_ids),
-                    }
-                )
-
-    return judge
-
-
-def start_claim_inserts(claims_stream: DataFrame, inserted_path: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Query 1: the first record of every new claim_id, published once per micro-batch."""
+    asked = new.where(F.col("sale_id").isNotNull())
+    ids = asked.select("sale_id").distinct()
+    dated = asked.join(sale_dates(sales.join(ids, "sale_id", "left_semi")), "sale_id")
+    before = earlier.join(ids, "sale_id", "left_semi").groupBy("sale_id").agg(F.count(F.lit(1)).alias("n_before"))
+    arrival = Window.partitionBy("sale_id").orderBy("received_at", "claim_id")
+    early = (
+        asked.withColumn("pos", F.row_number().over(arrival))
+        .where(F.col("pos") <= max_claims)
+        .join(before, "sale_id", "left")
+        .where(F.col("pos") + F.coalesce(F.col("n_before"), F.lit(0)) <= max_claims)
+        .select("claim_id", F.lit(True).alias("early"))
+    )
+    return judge(dated.join(early, "claim_id", "left"), max_days, F.col("early").isNull())
+
+
+def start_claim_flags(
+    claims_stream: DataFrame,
+    sales: DataFrame,
+    folder: str,
+    trigger: dict,
+    max_days: int = 365,
+    max_claims: int = 3,
+) -> StreamingQuery:
+    """Start the query; ``folder`` gets the inserted claims, the fraud log and the checkpoint."""
+    inserted = f"{folder}/inserted"
     firsts = (
         claims_stream.withColumn("_batch_time", F.current_timestamp())
         .groupBy("claim_id")
@@ -96,56 +72,21 @@ def start_claim_inserts(claims_stream: DataFrame, inserted_path: str, checkpoint
         )
     )
 
-    def publish(batch: DataFrame, epoch: int) -> None:
+    def flag(batch: DataFrame, epoch: int) -> None:
         # Update mode returns every claim touched in this micro-batch; the new
         # ones are those first seen now.  Micro-batch times rise strictly.
         new = batch.where(F.col("first_batch") == F.col("last_batch")).select("claim_id", "first.*")
-        publish_once(new.select(*WARRANTY_COLUMNS), inserted_path, f"epoch={epoch}")
+        publish_once(new.select(*WARRANTY_COLUMNS), inserted, f"epoch={epoch}")
+        stored = batch.sparkSession.read.parquet(inserted)
+        flags = flag_inserted(
+            stored.where(F.col("epoch") == epoch), stored.where(F.col("epoch") < epoch), sales, max_days, max_claims
+        )
+        append_flag_log(flags, f"{folder}/fraud_log", epoch)
 
     return (
         firsts.writeStream.outputMode("update")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
-
-
-def start_claim_flags(
-    spark: SparkSession,
-    sales: DataFrame,
-    inserted_path: str,
-    log_path: str,
-    checkpoint: str,
-    trigger: dict,
-    max_days: int = 365,
-    max_claims: int = 3,
-) -> StreamingQuery:
-    """Query 2: per-sale claim counts with no expiry, flags appended to the fraud log per micro-batch."""
-    ensure_folder(spark, inserted_path)
-    inserted = spark.readStream.schema(WARRANTY).parquet(inserted_path)
-    late = F.coalesce(F.datediff(F.col("claim_date"), F.col("sale_date")) > F.lit(max_days), F.lit(False))
-    # Arrival order as microseconds, an unknown time first as in Spark's ascending order;
-    # a plain integer also spares the per-group timestamp conversion in Python.
-    arrival = F.coalesce(F.unix_micros("received_at"), F.lit(-(2**63)).cast("bigint"))
-    dated = (
-        inserted.where(F.col("sale_id").isNotNull())
-        .join(sale_dates(sales), "sale_id")
-        .select("sale_id", "claim_id", arrival.alias("arrival"), late.alias("late"))
-    )
-    flags = dated.groupBy("sale_id").applyInPandasWithState(
-        _sale_counter(max_claims), FLAG_SCHEMA, "inserted long", "append", GroupStateTimeout.NoTimeout
-    )
-
-    def store(batch: DataFrame, epoch: int) -> None:
-        # the log ranks the batch before it writes it: without this the counting runs twice
-        batch.persist()
-        append_flag_log(batch, log_path, epoch)
-        batch.unpersist()
-
-    return (
-        flags.writeStream.foreachBatch(store)
-        .option("checkpointLocation", checkpoint)
+        .foreachBatch(flag)
+        .option("checkpointLocation", f"{folder}/checkpoints/claims")
         .trigger(**trigger)
         .start()
     )
@@ -161,19 +102,12 @@ def flag_claims_stream(
 ) -> DataFrame:
     """Consume every available claim record, flag it as it is inserted, and return the flags.
 
-    ``folder`` holds the inserted-claims table, the fraud log and both
-    checkpoints; running again on the same folder resumes where the last run
-    stopped, adding no duplicate and losing no flag.
+    Running again on the same ``folder`` resumes where the last run stopped,
+    adding no duplicate and losing no flag.
     """
-    base = folder.rstrip("/")
-    once = {"availableNow": True}
-    first = start_claim_inserts(claims_stream, f"{base}/inserted", f"{base}/checkpoints/inserted", once)
-    first.awaitTermination()
-    second = start_claim_flags(
-        spark, sales, f"{base}/inserted", f"{base}/fraud_log", f"{base}/checkpoints/flags", once, max_days, max_claims
-    )
-    second.awaitTermination()
-    return flag_log_claims(spark, f"{base}/fraud_log")
+    folder = folder.rstrip("/")
+    start_claim_flags(claims_stream, sales, folder, {"availableNow": True}, max_days, max_claims).awaitTermination()
+    return flag_log_claims(spark, f"{folder}/fraud_log")
 
 
 def flag_log_claims(spark: SparkSession, log_path: str) -> DataFrame:

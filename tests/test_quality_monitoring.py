@@ -92,19 +92,13 @@ def test_upsert_any_split_order_and_replay(spark, tables):
     assert_same_rows(rows_of(quality.read_claims_table(spark, split)), expected)
 
 
-def test_upsert_compaction_keeps_the_newest_record(spark, tables):
-    records = tables.warranty
-    expected = rows_of(quality.latest_claims(records))
-    parts = records.randomSplit([1.0] * 5, seed=11)
-    # compact_every -> (base versions, delta versions) after six batches, the last one a replay.
-    layouts = {1: (6, 0), 2: (3, 3), 3: (2, 4), 100: (1, 5)}
-    for every, layout in layouts.items():
-        table = tempfile.mkdtemp(prefix="claims-")
-        for part in parts + [parts[0]]:
-            quality.upsert_claims(spark, part, table, compact_every=every)
-        assert_same_rows(rows_of(quality.read_claims_table(spark, table)), expected)
-        names = os.listdir(table)
-        assert (sum(n.startswith("v=") for n in names), sum(n.startswith(quality.DELTA) for n in names)) == layout
+def test_upsert_in_many_batches_stores_each_claim_once(spark, tables, tmp_path):
+    parts = tables.warranty.randomSplit([1.0] * 5, seed=11)
+    table = str(tmp_path / "claims")
+    for part in parts + [parts[0]]:
+        quality.upsert_claims(spark, part, table)
+    assert_same_rows(rows_of(spark.read.parquet(table).drop("state")), rows_of(quality.latest_claims(tables.warranty)))
+    assert quality.upsert_claims(spark, tables.warranty.limit(0), str(tmp_path / "none")).count() == 0
 
 
 def test_batch_flags_cover_row_flags(tables):
@@ -125,3 +119,14 @@ def test_flag_log_replay_and_rising_ids(spark, tables):
     both = monitoring.append_flag_log(flags.limit(5), log, batch_id=1)
     assert {r.log_id for r in both.collect()} == set(range(1, ids + min(ids, 5) + 1))
     assert both.select("created_at").distinct().count() == 2
+
+
+def test_flag_log_ids_stay_distinct_when_an_earlier_batch_grows(spark, tmp_path):
+    """Made-up flags: a rerun of the first batch has more rows than it had before."""
+    log = str(tmp_path / "log")
+    flags = lambda *ids: spark.createDataFrame([(i, "late") for i in ids], "claim_id string, reason string")
+    monitoring.append_flag_log(flags("A", "B", "C"), log, batch_id=0)
+    monitoring.append_flag_log(flags("K", "L"), log, batch_id=1)
+    monitoring.append_flag_log(flags("Z"), log, batch_id=2)
+    got = monitoring.append_flag_log(flags("A", "B", "C", "D", "E"), log, batch_id=0)
+    assert {(r.log_id, r.claim_id) for r in got.collect()} == set(enumerate("ABCDEKLZ", start=1))

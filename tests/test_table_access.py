@@ -13,8 +13,9 @@ def test_scan_returns_every_row_of_each_table(spark, table_set):
     for name in SCHEMAS:
         got = jobs.scan_table(spark, data_path(table_set), name)
         assert_same_rows(rows_of(got), duck(table_set).execute(f"SELECT * FROM {name}").fetchall())
-    with pytest.raises(KeyError):
-        jobs.scan_table(spark, data_path(table_set), "claims")
+    for other in ("claims", "sales", ""):
+        with pytest.raises(KeyError):
+            jobs.scan_table(spark, data_path(table_set), other)
 
 
 def test_sql_names_all_tables(spark, table_set):
