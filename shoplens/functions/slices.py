@@ -96,3 +96,21 @@ def with_running_total(
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     total = F.coalesce(F.sum(value).over(so_far), F.lit(0)) + F.coalesce(F.col("_before"), F.lit(0))
     return _join_small(rows, before, ["_slice", *by], "left").withColumn(name, total).drop("_before", "_slice")
+
+
+def group_medians(df: DataFrame, by: list[str], value: str, name: str, slices: int | None = None) -> DataFrame:
+    """One row per group of the columns ``by`` with ``name``, the interpolated median of its non-null values.
+
+    Equal values are counted first, and running totals of the counts tell which
+    values are in the middle, so no task holds a whole group.  Groups without a
+    value are left out.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_rows"))
+    ranked = with_running_total(counts, by, [Order(value)], "_rows", "_through", slices)
+    sizes = ranked.groupBy(*by).agg(F.sum("_rows").alias("_n")).withColumnsRenamed({key: f"_of_{key}" for key in by})
+    same = reduce(Column.__and__, [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in by])
+    # the middle rows, which are one if the group's size is odd
+    holds = lambda row: (F.col("_through") - F.col("_rows") < row) & (row <= F.col("_through"))
+    lower, upper = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+    middle = ranked.join(sizes, same).where(holds(lower) | holds(upper))
+    return middle.groupBy(*by).agg(((F.min(value) + F.max(value)) / 2).alias(name))

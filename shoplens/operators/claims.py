@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.expressions import exact_percent, period_start, price_band, with_scalars, year_range
+from shoplens.functions.expressions import as_date, exact_percent, period_start, price_band, with_scalars, year_range
 from shoplens.functions.facts import claims_per_sale, pairs
 from shoplens.sources.tables import Tables
 from shoplens.sources.workspace import run_folder
@@ -555,3 +555,53 @@ reach(sc, scd, ssd, sp, bk, dc, dcd, dsd, dp) AS (
   FROM reach r JOIN edges e ON e.ab = r.bk AND e.ac = r.dc AND e.acd = r.dcd AND e.asd = r.dsd AND e.ap = r.dp)
 SELECT sp AS product_id, COUNT(DISTINCT dc) AS propagated_claim_count FROM reach GROUP BY sp
 """
+
+
+def claim_development(
+    t: Tables, as_of: dt.date | str | None = None, ages: tuple[int, ...] = (30, 90, 180, 365)
+) -> DataFrame:
+    """How the share of claimed lines grows with age, per category and month of sale.
+
+    A line counts as claimed at an age if the first claim on its sale came no
+    later than that many days after the sale.  So one date per sale serves all
+    ages, and lines are counted per product and month before products join.
+    Ages that a month has not reached by ``as_of`` are left out.
+    """
+    first = t.warranty.where(F.col("sale_id").isNotNull()).groupBy("sale_id").agg(F.min("claim_date").alias("first_claim"))
+    lag = F.datediff("first_claim", "sale_date")
+    counts = (
+        t.sales.where(F.col("sale_date").isNotNull() & F.col("product_id").isNotNull())
+        .select("sale_id", "product_id", "sale_date")
+        .join(first, "sale_id", "left")
+        .groupBy("product_id", F.trunc("sale_date", "month").alias("sale_month"))
+        .agg(F.count(F.lit(1)).alias("lines"), *(F.count_if(lag <= age).alias(f"by_{age}") for age in ages))
+    )
+    by_age = F.array(*(F.struct(F.lit(age).alias("age_days"), F.col(f"by_{age}").alias("claimed_lines")) for age in ages))
+    return (
+        counts.join(t.products.select("product_id", "category_id"), "product_id")
+        .groupBy("category_id", "sale_month")
+        .agg(F.sum("lines").alias("lines"), *(F.sum(f"by_{age}").alias(f"by_{age}") for age in ages))
+        .select("category_id", "sale_month", "lines", F.inline(by_age))
+        .where(F.date_add(F.last_day("sale_month"), F.col("age_days")) <= F.lit(as_date(as_of)))
+        .select(
+            "category_id",
+            "sale_month",
+            "age_days",
+            "lines",
+            "claimed_lines",
+            (F.lit(100.0) * F.col("claimed_lines") / F.col("lines")).alias("claimed_pct"),
+        )
+    )
+
+
+CLAIM_DEVELOPMENT_SQL = """
+WITH f AS (SELECT sale_id, MIN(claim_date) AS first_claim FROM warranty GROUP BY sale_id),
+l AS (SELECT p.category_id, date_trunc('month', s.sale_date)::DATE AS sale_month, f.first_claim - s.sale_date AS lag
+      FROM retail_sales s JOIN products p ON s.product_id = p.product_id LEFT JOIN f ON f.sale_id = s.sale_id
+      WHERE s.sale_date IS NOT NULL)
+SELECT category_id, sale_month, age_days, COUNT(*) AS lines, COUNT(*) FILTER (WHERE lag <= age_days) AS claimed_lines,
+       100.0::DOUBLE * COUNT(*) FILTER (WHERE lag <= age_days) / COUNT(*) AS claimed_pct
+FROM l, (VALUES (30), (90), (180), (365)) a(age_days)
+WHERE last_day(sale_month) + age_days <= DATE '2024-12-31'
+GROUP BY 1, 2, 3
+"""

@@ -8,305 +8,104 @@ checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import (
     approx,
+    baskets,
     claims,
     keystone,
     monitoring,
+    predictions,
     pricing,
     quality,
+    repairs,
     sales,
     summaries,
     trends,
 )
 from shoplens.sources import store
-from shoplens.sources.tables import WARRANTY, load_tables
+from shoplens.sources.tables import WARRANTY, Tables, load_tables
 from shoplens.sources import tables as source_tables
 from shoplens.sources.workspace import checkpoint_root, run_folder
 from shoplens.streaming import claims as claim_stream
 from shoplens.streaming import sales as sales_stream
 
 
-def stores_per_country(spark: SparkSession, path: str) -> DataFrame:
-    """sales.stores_per_country over the tables under ``path``."""
-    return sales.stores_per_country(load_tables(spark, path))
-
-
-def units_per_store(spark: SparkSession, path: str) -> DataFrame:
-    """sales.units_per_store over the tables under ``path``."""
-    return sales.units_per_store(load_tables(spark, path))
-
-
-def sales_in_month(spark: SparkSession, path: str) -> DataFrame:
-    """sales.sales_in_month over the tables under ``path``."""
-    return sales.sales_in_month(load_tables(spark, path))
-
-
-def top_store_by_units(spark: SparkSession, path: str) -> DataFrame:
-    """sales.top_store_by_units over the tables under ``path``."""
-    return sales.top_store_by_units(load_tables(spark, path))
-
-
-def distinct_products_sold(spark: SparkSession, path: str) -> DataFrame:
-    """sales.distinct_products_sold over the tables under ``path``."""
-    return sales.distinct_products_sold(load_tables(spark, path))
-
-
-def best_weekday_per_store(spark: SparkSession, path: str) -> DataFrame:
-    """sales.best_weekday_per_store over the tables under ``path``."""
-    return sales.best_weekday_per_store(load_tables(spark, path))
-
-
-def weakest_product_per_country(spark: SparkSession, path: str) -> DataFrame:
-    """sales.weakest_product_per_country over the tables under ``path``."""
-    return sales.weakest_product_per_country(load_tables(spark, path))
-
-
-def weakest_product_per_country_year(spark: SparkSession, path: str) -> DataFrame:
-    """sales.weakest_product_per_country_year over the tables under ``path``."""
-    return sales.weakest_product_per_country_year(load_tables(spark, path))
-
-
-def high_volume_months(spark: SparkSession, path: str) -> DataFrame:
-    """sales.high_volume_months over the tables under ``path``."""
-    return sales.high_volume_months(load_tables(spark, path))
-
-
-def store_influence(spark: SparkSession, path: str) -> DataFrame:
-    """sales.store_influence over the tables under ``path``."""
-    return sales.store_influence(load_tables(spark, path))
-
-
-def store_influence_claimed(spark: SparkSession, path: str) -> DataFrame:
-    """sales.store_influence_claimed over the tables under ``path``."""
-    return sales.store_influence_claimed(load_tables(spark, path))
-
-
-def stores_without_claims(spark: SparkSession, path: str) -> DataFrame:
-    """claims.stores_without_claims over the tables under ``path``."""
-    return claims.stores_without_claims(load_tables(spark, path))
-
-
-def claim_free_stores(spark: SparkSession, path: str) -> DataFrame:
-    """claims.claim_free_stores over the tables under ``path``."""
-    return claims.claim_free_stores(load_tables(spark, path))
-
-
-def claim_status_share(spark: SparkSession, path: str) -> DataFrame:
-    """claims.claim_status_share over the tables under ``path``."""
-    return claims.claim_status_share(load_tables(spark, path))
-
-
-def claims_in_year(spark: SparkSession, path: str) -> DataFrame:
-    """claims.claims_in_year over the tables under ``path``."""
-    return claims.claims_in_year(load_tables(spark, path))
-
-
-def claims_within_days(spark: SparkSession, path: str) -> DataFrame:
-    """claims.claims_within_days over the tables under ``path``."""
-    return claims.claims_within_days(load_tables(spark, path))
-
-
-def claims_on_recent_launches(spark: SparkSession, path: str) -> DataFrame:
-    """claims.claims_on_recent_launches over the tables under ``path``."""
-    return claims.claims_on_recent_launches(load_tables(spark, path))
-
-
-def claims_per_category(spark: SparkSession, path: str) -> DataFrame:
-    """claims.claims_per_category over the tables under ``path``."""
-    return claims.claims_per_category(load_tables(spark, path))
-
-
-def most_claimed_category(spark: SparkSession, path: str) -> DataFrame:
-    """claims.most_claimed_category over the tables under ``path``."""
-    return claims.most_claimed_category(load_tables(spark, path))
-
-
-def claims_per_price_band(spark: SparkSession, path: str) -> DataFrame:
-    """claims.claims_per_price_band over the tables under ``path``."""
-    return claims.claims_per_price_band(load_tables(spark, path))
-
-
-def claim_risk_per_country(spark: SparkSession, path: str) -> DataFrame:
-    """claims.claim_risk_per_country over the tables under ``path``."""
-    return claims.claim_risk_per_country(load_tables(spark, path))
-
-
-def claim_probability_per_country(spark: SparkSession, path: str) -> DataFrame:
-    """claims.claim_probability_per_country over the tables under ``path``."""
-    return claims.claim_probability_per_country(load_tables(spark, path))
-
-
-def paid_repair_share(spark: SparkSession, path: str) -> DataFrame:
-    """claims.paid_repair_share over the tables under ``path``."""
-    return claims.paid_repair_share(load_tables(spark, path))
-
-
-def top_paid_repair_store(spark: SparkSession, path: str) -> DataFrame:
-    """claims.top_paid_repair_store over the tables under ``path``."""
-    return claims.top_paid_repair_store(load_tables(spark, path))
-
-
-def consecutive_claims(spark: SparkSession, path: str) -> DataFrame:
-    """claims.consecutive_claims over the tables under ``path``."""
-    return claims.consecutive_claims(load_tables(spark, path))
-
-
-def above_average_claim_products(spark: SparkSession, path: str) -> DataFrame:
-    """claims.above_average_claim_products over the tables under ``path``."""
-    return claims.above_average_claim_products(load_tables(spark, path))
-
-
-def claimed_sales_per_product(spark: SparkSession, path: str) -> DataFrame:
-    """claims.claimed_sales_per_product over the tables under ``path``."""
-    return claims.claimed_sales_per_product(load_tables(spark, path))
-
-
-def claim_propagation(spark: SparkSession, path: str) -> DataFrame:
-    """claims.claim_propagation over the tables under ``path``."""
-    return claims.claim_propagation(load_tables(spark, path))
-
-
-def category_average_price(spark: SparkSession, path: str) -> DataFrame:
-    """pricing.category_average_price over the tables under ``path``."""
-    return pricing.category_average_price(load_tables(spark, path))
-
-
-def price_claim_correlation(spark: SparkSession, path: str) -> DataFrame:
-    """pricing.price_claim_correlation over the tables under ``path``."""
-    return pricing.price_claim_correlation(load_tables(spark, path))
-
-
-def price_tier_rolling_revenue(spark: SparkSession, path: str) -> DataFrame:
-    """pricing.price_tier_rolling_revenue over the tables under ``path``."""
-    return pricing.price_tier_rolling_revenue(load_tables(spark, path))
-
-
-def price_tier_calendar_revenue(spark: SparkSession, path: str) -> DataFrame:
-    """pricing.price_tier_calendar_revenue over the tables under ``path``."""
-    return pricing.price_tier_calendar_revenue(load_tables(spark, path))
-
-
-def city_day_price_outliers(spark: SparkSession, path: str) -> DataFrame:
-    """pricing.city_day_price_outliers over the tables under ``path``."""
-    return pricing.city_day_price_outliers(load_tables(spark, path))
-
-
-def premium_heavy_categories(spark: SparkSession, path: str) -> DataFrame:
-    """pricing.premium_heavy_categories over the tables under ``path``."""
-    return pricing.premium_heavy_categories(load_tables(spark, path))
-
-
-def premium_claim_share(spark: SparkSession, path: str) -> DataFrame:
-    """pricing.premium_claim_share over the tables under ``path``."""
-    return pricing.premium_claim_share(load_tables(spark, path))
-
-
-def store_yearly_growth(spark: SparkSession, path: str) -> DataFrame:
-    """trends.store_yearly_growth over the tables under ``path``."""
-    return trends.store_yearly_growth(load_tables(spark, path))
-
-
-def store_running_revenue(spark: SparkSession, path: str) -> DataFrame:
-    """trends.store_running_revenue over the tables under ``path``."""
-    return trends.store_running_revenue(load_tables(spark, path))
-
-
-def recent_running_revenue(spark: SparkSession, path: str) -> DataFrame:
-    """trends.recent_running_revenue over the tables under ``path``."""
-    return trends.recent_running_revenue(load_tables(spark, path))
-
-
-def product_lifecycle_units(spark: SparkSession, path: str) -> DataFrame:
-    """trends.product_lifecycle_units over the tables under ``path``."""
-    return trends.product_lifecycle_units(load_tables(spark, path))
-
-
-def product_lifecycle_stages(spark: SparkSession, path: str) -> DataFrame:
-    """trends.product_lifecycle_stages over the tables under ``path``."""
-    return trends.product_lifecycle_stages(load_tables(spark, path))
-
-
-def weekday_moving_average(spark: SparkSession, path: str) -> DataFrame:
-    """trends.weekday_moving_average over the tables under ``path``."""
-    return trends.weekday_moving_average(load_tables(spark, path))
-
-
-def country_monthly_sales(spark: SparkSession, path: str) -> DataFrame:
-    """trends.country_monthly_sales over the tables under ``path``."""
-    return trends.country_monthly_sales(load_tables(spark, path))
-
-
-def keystone_products(spark: SparkSession, path: str) -> DataFrame:
-    """keystone.keystone_products over the tables under ``path``."""
-    return keystone.keystone_products(load_tables(spark, path))
-
-
-def keystone_diagnostics(spark: SparkSession, path: str) -> DataFrame:
-    """keystone.keystone_diagnostics over the tables under ``path``."""
-    return keystone.keystone_diagnostics(load_tables(spark, path))
-
-
-def store_scorecard(spark: SparkSession, path: str) -> DataFrame:
-    """summaries.store_scorecard over the tables under ``path``."""
-    return summaries.store_scorecard(load_tables(spark, path))
-
-
-def product_claim_summary(spark: SparkSession, path: str) -> DataFrame:
-    """summaries.product_claim_summary over the tables under ``path``."""
-    return summaries.product_claim_summary(load_tables(spark, path))
-
-
-def approx_distinct_products_sold(spark: SparkSession, path: str) -> DataFrame:
-    """approx.approx_distinct_products_sold over the tables under ``path``."""
-    return approx.approx_distinct_products_sold(load_tables(spark, path))
-
-
-def approx_city_day_median_price(spark: SparkSession, path: str) -> DataFrame:
-    """approx.approx_city_day_median_price over the tables under ``path``."""
-    return approx.approx_city_day_median_price(load_tables(spark, path))
-
-
-def approx_premium_price_threshold(spark: SparkSession, path: str) -> DataFrame:
-    """approx.approx_premium_price_threshold over the tables under ``path``."""
-    return approx.approx_premium_price_threshold(load_tables(spark, path))
-
-
-def audit_primary_keys(spark: SparkSession, path: str) -> DataFrame:
-    """quality.audit_primary_keys over the tables under ``path``."""
-    return quality.audit_primary_keys(load_tables(spark, path))
-
-
-def audit_foreign_keys(spark: SparkSession, path: str) -> DataFrame:
-    """quality.audit_foreign_keys over the tables under ``path``."""
-    return quality.audit_foreign_keys(load_tables(spark, path))
-
-
-def audit_lengths(spark: SparkSession, path: str) -> DataFrame:
-    """quality.audit_lengths over the tables under ``path``."""
-    return quality.audit_lengths(load_tables(spark, path))
-
-
-def dedupe_sales(spark: SparkSession, path: str) -> DataFrame:
-    """quality.dedupe_sales over the tables under ``path``."""
-    return quality.dedupe_sales(load_tables(spark, path))
-
-
-def claims_backlog_by_status(spark: SparkSession, path: str) -> DataFrame:
-    """quality.claims_backlog_by_status over the tables under ``path``."""
-    return quality.claims_backlog_by_status(load_tables(spark, path))
-
-
-def flag_claims(spark: SparkSession, path: str) -> DataFrame:
-    """monitoring.flag_claims over the tables under ``path``."""
-    return monitoring.flag_claims(load_tables(spark, path))
-
-
-def flag_claims_as_batch(spark: SparkSession, path: str) -> DataFrame:
-    """monitoring.flag_claims_as_batch over the tables under ``path``."""
-    return monitoring.flag_claims_as_batch(load_tables(spark, path))
+def _over_tables(analysis: Callable[[Tables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The job that loads the tables under a path and runs ``analysis`` at its default parameters."""
+
+    def job(spark: SparkSession, path: str) -> DataFrame:
+        return analysis(load_tables(spark, path))
+
+    job.__name__, job.__doc__ = analysis.__name__, analysis.__doc__
+    return job
+
+
+approx_city_day_median_price = _over_tables(approx.approx_city_day_median_price)
+approx_distinct_products_sold = _over_tables(approx.approx_distinct_products_sold)
+approx_premium_price_threshold = _over_tables(approx.approx_premium_price_threshold)
+products_bought_together = _over_tables(baskets.products_bought_together)
+above_average_claim_products = _over_tables(claims.above_average_claim_products)
+claim_development = _over_tables(claims.claim_development)
+claim_free_stores = _over_tables(claims.claim_free_stores)
+claim_probability_per_country = _over_tables(claims.claim_probability_per_country)
+claim_propagation = _over_tables(claims.claim_propagation)
+claim_risk_per_country = _over_tables(claims.claim_risk_per_country)
+claim_status_share = _over_tables(claims.claim_status_share)
+claimed_sales_per_product = _over_tables(claims.claimed_sales_per_product)
+claims_in_year = _over_tables(claims.claims_in_year)
+claims_on_recent_launches = _over_tables(claims.claims_on_recent_launches)
+claims_per_category = _over_tables(claims.claims_per_category)
+claims_per_price_band = _over_tables(claims.claims_per_price_band)
+claims_within_days = _over_tables(claims.claims_within_days)
+consecutive_claims = _over_tables(claims.consecutive_claims)
+most_claimed_category = _over_tables(claims.most_claimed_category)
+paid_repair_share = _over_tables(claims.paid_repair_share)
+stores_without_claims = _over_tables(claims.stores_without_claims)
+top_paid_repair_store = _over_tables(claims.top_paid_repair_store)
+keystone_diagnostics = _over_tables(keystone.keystone_diagnostics)
+keystone_products = _over_tables(keystone.keystone_products)
+claim_lag_profile = _over_tables(monitoring.claim_lag_profile)
+flag_claims = _over_tables(monitoring.flag_claims)
+flag_claims_as_batch = _over_tables(monitoring.flag_claims_as_batch)
+flag_claims_by_store = _over_tables(monitoring.flag_claims_by_store)
+claim_risk_scores = _over_tables(predictions.claim_risk_scores)
+forecast_store_units = _over_tables(predictions.forecast_store_units)
+category_average_price = _over_tables(pricing.category_average_price)
+city_day_price_outliers = _over_tables(pricing.city_day_price_outliers)
+premium_claim_share = _over_tables(pricing.premium_claim_share)
+premium_heavy_categories = _over_tables(pricing.premium_heavy_categories)
+price_claim_correlation = _over_tables(pricing.price_claim_correlation)
+price_tier_calendar_revenue = _over_tables(pricing.price_tier_calendar_revenue)
+price_tier_rolling_revenue = _over_tables(pricing.price_tier_rolling_revenue)
+audit_foreign_keys = _over_tables(quality.audit_foreign_keys)
+audit_lengths = _over_tables(quality.audit_lengths)
+audit_primary_keys = _over_tables(quality.audit_primary_keys)
+claims_backlog_by_status = _over_tables(quality.claims_backlog_by_status)
+dedupe_sales = _over_tables(quality.dedupe_sales)
+best_weekday_per_store = _over_tables(sales.best_weekday_per_store)
+distinct_products_sold = _over_tables(sales.distinct_products_sold)
+high_volume_months = _over_tables(sales.high_volume_months)
+sales_in_month = _over_tables(sales.sales_in_month)
+store_influence = _over_tables(sales.store_influence)
+store_influence_claimed = _over_tables(sales.store_influence_claimed)
+stores_per_country = _over_tables(sales.stores_per_country)
+top_store_by_units = _over_tables(sales.top_store_by_units)
+units_per_store = _over_tables(sales.units_per_store)
+weakest_product_per_country = _over_tables(sales.weakest_product_per_country)
+weakest_product_per_country_year = _over_tables(sales.weakest_product_per_country_year)
+product_claim_summary = _over_tables(summaries.product_claim_summary)
+store_scorecard = _over_tables(summaries.store_scorecard)
+country_monthly_sales = _over_tables(trends.country_monthly_sales)
+product_lifecycle_stages = _over_tables(trends.product_lifecycle_stages)
+product_lifecycle_units = _over_tables(trends.product_lifecycle_units)
+recent_running_revenue = _over_tables(trends.recent_running_revenue)
+store_running_revenue = _over_tables(trends.store_running_revenue)
+store_yearly_growth = _over_tables(trends.store_yearly_growth)
+weekday_moving_average = _over_tables(trends.weekday_moving_average)
 
 
 def load_retail_tables(spark: SparkSession, path: str) -> DataFrame:
@@ -381,16 +180,6 @@ def upsert_claims(spark: SparkSession, path: str) -> DataFrame:
     return quality.upsert_claims(spark, load_tables(spark, path).warranty, run_folder(spark, "claims"))
 
 
-def claim_lag_profile(spark: SparkSession, path: str) -> DataFrame:
-    """monitoring.claim_lag_profile over the tables under ``path``."""
-    return monitoring.claim_lag_profile(load_tables(spark, path))
-
-
-def flag_claims_by_store(spark: SparkSession, path: str) -> DataFrame:
-    """monitoring.flag_claims_by_store over the tables under ``path``."""
-    return monitoring.flag_claims_by_store(load_tables(spark, path))
-
-
 def append_flag_log(spark: SparkSession, path: str) -> DataFrame:
     """Flag the claims and store the flags as batch 0 of a new fraud log; returns the log."""
     flags = monitoring.flag_claims(load_tables(spark, path))
@@ -410,6 +199,16 @@ def flag_claims_stream(spark: SparkSession, path: str) -> DataFrame:
     return claim_stream.flag_claims_stream(spark, stream, t.sales, run_folder(spark, "claim-flags"))
 
 
+def repair_turnaround(spark: SparkSession, path: str) -> DataFrame:
+    """Repair times per store and category, from the repair log under ``path``."""
+    return repairs.repair_turnaround(load_tables(spark, path), source_tables.read_repair_log(spark, path))
+
+
+def build_sales_mart(spark: SparkSession, path: str) -> DataFrame:
+    """Store every sales line with its details in the shared folder, replacing the earlier mart; returns the stored rows."""
+    return summaries.build_sales_mart(load_tables(spark, path), f"{checkpoint_root(spark)}/sales-mart")
+
+
 def nightly_refresh(spark: SparkSession, path: str) -> DataFrame:
     """The whole workload into a new warehouse folder; rows stored per result table."""
     from shoplens.plans.nightly import nightly_refresh as refresh

@@ -55,6 +55,16 @@ WARRANTY = T.StructType(
     ]
 )
 
+# History of repair statuses, delivered beside the five tables.
+REPAIR_LOG = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("claim_id", T.StringType()),
+        T.StructField("changed_at", T.TimestampType()),
+        T.StructField("repair_status", T.StringType()),
+    ]
+)
+
 # Stored table name -> declared schema.  ``retail_sales`` is the sales fact.
 SCHEMAS: dict[str, T.StructType] = {
     "category": CATEGORY,
@@ -179,6 +189,11 @@ def load_tables(spark: SparkSession, path: str, fmt: str = "parquet", validate:
     )
 
 
+def read_repair_log(spark: SparkSession, path: str) -> DataFrame:
+    """The repair-status history stored under ``path``."""
+    return spark.read.schema(REPAIR_LOG).parquet(table_path(path, "repair_log"))
+
+
 def scan_table(t: Tables, name: str) -> DataFrame:
     """Every row and column of one table as stored."""
     return t.by_name(name)

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.ranking import Order
-from shoplens.functions.slices import with_recent_rows, with_running_total
+from shoplens.functions.slices import group_medians, with_recent_rows, with_running_total
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +50,10 @@ def test_empty_table(readings):
     none = readings.where("id < 0")
     assert with_recent_rows(none, ["key"], ORDER, 2, lambda w: {"n": F.count("id").over(w)}).count() == 0
     assert with_running_total(none, ["key"], ORDER, "value", "total").count() == 0
+
+
+@pytest.mark.parametrize("slices", [1, 40])
+def test_group_medians(readings, slices):
+    got = group_medians(readings.withColumn("value", F.col("value") * F.col("id") % 37), ["key"], "value", "median", slices)
+    want = readings.withColumn("value", F.col("value") * F.col("id") % 37).groupBy("key").agg(F.percentile("value", 0.5).alias("median"))
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.where("median IS NOT NULL").collect()))
