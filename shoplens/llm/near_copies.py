@@ -29,6 +29,8 @@ from shoplens.llm.words import distinct, find_words, mix, shingles, text_slices
 SKETCH = [f"s{i}" for i in range(8)]
 #: A list of ids is sent to every task only up to this many rows (about 60 MB).
 BROADCAST_ROWS = 2_000_000
+#: Sets with more shingles have a longer sketch besides, as 512 bits tell large sets apart badly.
+LONG_SET = 256
 
 
 def _least(part: int | np.ndarray, percent: int) -> int | np.ndarray:
@@ -57,6 +59,15 @@ class ShingleSets:
         odd = np.bincount(self.text * bits + bit, minlength=len(self.size) * bits) & 1
         return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, longs)
 
+    def parities(self) -> list[bytes | None]:
+        """For each text with over ``LONG_SET`` shingles a sketch as above of two to four bits a shingle, a power of two in all."""
+        out: list[bytes | None] = [None] * len(self.size)
+        for i in np.flatnonzero(self.size > LONG_SET):
+            bits = 2 << int(self.size[i] - 1).bit_length()
+            bit = (mix(self.value[self.first[i] : self.first[i + 1]]) >> np.uint64(24)) & np.uint64(bits - 1)
+            out[i] = np.packbits((np.bincount(bit.astype(np.int64), minlength=bits) & 1).astype(np.uint8)).tobytes()
+        return out
+
     def payload(self) -> list[bytes]:
         """Each text's distinct shingles."""
         return [self.value[a:b].tobytes() for a, b in zip(self.first, self.first[1:])]
@@ -69,8 +80,8 @@ def _batch(columns: dict[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
 def _profile(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loads = np.zeros(BUCKETS, np.int64)
-        names = ["id", "size", "set_id", *SKETCH, "part", "counts"]
-        kinds = [*[pa.int64()] * (len(names) - 1), pa.binary()]
+        names = ["id", "size", "set_id", *SKETCH, "part", "counts", "parity"]
+        kinds = [*[pa.int64()] * (len(names) - 2), pa.binary(), pa.binary()]
 
         def rows(columns: list, count: int) -> pa.RecordBatch:
             return pa.record_batch([pa.nulls(count, k) if c is None else pa.array(c, k) for c, k in zip(columns, kinds)], names)
@@ -80,9 +91,9 @@ def _profile(n: int):
                 sets = ShingleSets(column, n)
                 loads += np.bincount(bucket_of(sets.value), minlength=BUCKETS)
                 ids = batch.column(0).slice(at, len(column))
-                yield rows([ids, sets.size, sets.id, *sets.sketches().T, None, None], len(column))
+                yield rows([ids, sets.size, sets.id, *sets.sketches().T, None, None, sets.parities()], len(column))
         parts, counts = load_rows(loads)
-        yield rows([*[None] * 11, parts, counts], len(parts))
+        yield rows([*[None] * 11, parts, counts, None], len(parts))
 
     return run
 
@@ -162,16 +173,43 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, sets: DataFrame, make, per
 
     ``sets`` says which text (``id``) has a set, and ``make`` builds the :class:`ShingleSets` of a column
     of texts.  Only the texts of these pairs are read again, and each set is sent from one text only.
+    If ``sets`` has a ``parity`` sketch of the large sets, most pairs of them are ruled out by it before.
     """
     pairs = pairs.distinct().checkpoint()
+    if "parity" in sets.columns:
+        large = sets.where("parity is not null").select("set_id", "size", "parity")
+        sketched = sent(pairs).join(large.toDF("a", "size_a", "parity_a"), "a", "left").join(large.toDF("b", "size_b", "parity_b"), "b", "left")
+        columns = ["a", "b", "size_a", "size_b", "parity_a", "parity_b"]
+        pairs = sketched.select(columns).mapInArrow(_rule_out(percent), "a long, b long").checkpoint()
     ends = pairs.select("a").union(pairs.select("b")).distinct().toDF("set_id").join(sets.select("set_id", "id"), "set_id").checkpoint()
     found = texts.join(sent(ends.select("id").distinct()), "id", "left_semi").mapInArrow(_payloads(make), "id long, set_id long, shingles binary")
     found = found.join(sent(ends), ["id", "set_id"], "left_semi").drop("id")
     with_a = found.toDF("a", "shingles_a").join(sent(pairs), "a")
-    both = with_a.join(found.toDF("b", "shingles_b"), "b").select("a", "b", "shingles_a", "shingles_b")
+    with_b = found.toDF("b", "shingles_b").join(sent(pairs.select("b").distinct().checkpoint()), "b", "left_semi")
+    both = with_a.join(with_b, "b").select("a", "b", "shingles_a", "shingles_b")
     return both.mapInArrow(verify_pairs(percent), "a long, b long").distinct().checkpoint()
 
 
+def _rule_out(percent: int):
+    """Drop pairs of large sets whose sketches differ in more bits than similar sets can."""
+
+    def may_be_similar(row: tuple) -> bool:
+        *sizes, a, b = row
+        if a is None or b is None:
+            return True
+        a, b = sorted((np.frombuffer(x, np.uint8) for x in (a, b)), key=len)
+        while len(b) > len(a):  # a half is the sketch of the other half's length
+            b = b[: len(b) // 2] ^ b[len(b) // 2 :]
+        return int(np.bitwise_count(a ^ b).sum()) * (100 + percent) <= (100 - percent) * sum(sizes)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(batch.column(i).to_pylist() for i in range(2, 6)))
+            yield batch.select([0, 1]).filter(pa.array([may_be_similar(row) for row in rows], pa.bool_()))
+
+    return run
+
+
 def verify_pairs(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,11 +238,11 @@ def link_sets(lists: DataFrame, sets: DataFrame, texts: DataFrame, make, percent
     sketch.  First each set is compared with the hubs of its lists, then one member of each group with
     one of another, and at last all members of groups that are still apart.
     """
-    sets = sets.select("set_id", "id", "size", *sketch)
+    stored, sets = sets, sets.select("set_id", "id", "size", *sketch)
     ends = [F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")]
     hubs = lists.where("set_id != hub").select("set_id", "hub").distinct().join(sets, "set_id").alias("a")
     pairs = hubs.join(sets.alias("b"), (F.col("a.hub") == F.col("b.set_id")) & may_link(percent, sketch)).select(ends)
-    links = similar_pairs(pairs, texts, sets, make, percent)
+    links = similar_pairs(pairs, texts, stored, make, percent)
     for last in (False, True):
         groups = connected_components(links, "a", "b").toDF("set_id", "group")
         member = lists.select("key", "set_id").join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id")).checkpoint()
@@ -216,7 +254,7 @@ def link_sets(lists: DataFrame, sets: DataFrame, texts: DataFrame, make, percent
         a, b = member.alias("a"), member.alias("b")
         apart = (F.col("a.set_id") < F.col("b.set_id")) if last else (F.col("b.group") == F.col("b.low"))
         apart &= (F.col("a.key") == F.col("b.key")) & (F.col("a.group") != F.col("b.group"))
-        links = links.union(similar_pairs(a.join(b, apart & may_link(percent, sketch)).select(ends), texts, sets, make, percent))
+        links = links.union(similar_pairs(a.join(b, apart & may_link(percent, sketch)).select(ends), texts, stored, make, percent))
     return links
 
 
@@ -231,10 +269,10 @@ def near_copies(texts: DataFrame, id_column: str = "doc_id", text_column: str =
     texts = texts.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     spark = texts.sparkSession
     columns = ", ".join(f"{c} long" for c in ["id", "size", "set_id", *SKETCH, "part"])
-    profile = texts.mapInArrow(_profile(words), f"{columns}, counts binary").checkpoint()
+    profile = texts.mapInArrow(_profile(words), f"{columns}, counts binary, parity binary").checkpoint()
     loads = total_loads(profile.where("part is not null").select("part", "counts"))
-    rows = profile.where("part is null").select("id", "size", "set_id", *SKETCH)
-    sets = rows.where("size > 0 and id is not null").groupBy("set_id").agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in ["size", *SKETCH])).checkpoint()
+    rows = profile.where("part is null").select("id", "size", "set_id", *SKETCH, "parity")
+    sets = rows.where("size > 0 and id is not null").groupBy("set_id").agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in ["size", *SKETCH, "parity"])).checkpoint()
 
     classes = spark.sparkContext.broadcast(rank_classes(loads))
     keys = texts.mapInArrow(_keys(words, percent, choose_boundary(loads, percent), classes), "key long, set_id long")
