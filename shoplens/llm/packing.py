@@ -138,4 +138,5 @@ def pack_documents(texts: DataFrame, path: str, size: int = 4096) -> DataFrame:
     order = Window.partitionBy("part", "length").orderBy("doc_id", "piece", "ids_crc32")
     ranked = pieces.withColumn("rank", F.row_number().over(order).cast("long") - 1).join(parts, ["part", "length"])
     ranked = ranked.select("doc_id", "piece", "start", "length", "ids_crc32", (F.col("rank") + F.col("before")).alias("rank"))
-    return ranked.mapInArrow(_place(_slots(plan_bins(counts))), f"{schema}, sequence_id long, offset long")
+    placed = ranked.mapInArrow(_place(_slots(plan_bins(counts))), f"{schema}, sequence_id long, offset long")
+    return placed.withColumn("piece", F.col("piece").cast("int"))

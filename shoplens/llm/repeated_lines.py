@@ -18,6 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.columns import unused_name
 from shoplens.llm.near_copies import ShingleSets, may_link, sent, similar_pairs
 from shoplens.llm.rarity import BUCKETS, load_rows, rank_classes, total_loads
 from shoplens.llm.words import distinct, find_words, mix, raw_bytes, shingles, sort_within, text_slices
@@ -113,7 +114,7 @@ def repeated_lines(texts: DataFrame, id_column: str = "doc_id", text_column: str
         return similar_pairs(pairs, texts, sets, lambda column: LineSets(column, words), percent)
 
     a, b = lists.alias("a"), lists.alias("b")
-    room = 1 + F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) - 1
+    room = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
     fits = may_link(percent, ["bits"]) & (room * (100 + percent) >= percent * (F.col("a.size") + F.col("b.size")))
     earliest = lists.groupBy("key").agg(F.min(F.struct("first", "set_id", "size", "place", "bits")).alias("b")).select("key", "b.*").alias("b")
     ends = [F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")]
@@ -128,8 +129,10 @@ def repeated_lines(texts: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def drop_lines(texts: DataFrame, repeated: DataFrame) -> DataFrame:
-    """``texts`` (``doc_id``, ``text`` and others) without the lines (``id``, ``line``) of ``repeated``."""
-    gone = repeated.groupBy(F.col("id").alias("_id")).agg(F.collect_set(F.col("line").cast("int")).alias("_gone"))
-    kept = F.expr("array_join(filter(split(text, '\\n', -1), (x, i) -> not array_contains(_gone, i)), '\\n')")
-    joined = texts.join(gone, F.col("doc_id") == F.col("_id"), "left")
-    return joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)).select(texts.columns)
+    """``texts`` (``doc_id``, ``text`` and any others) without the lines (``id``, ``line``) of ``repeated``."""
+    key, gone = (unused_name(name, texts.columns) for name in ("id", "gone"))
+    lines = repeated.groupBy(F.col("id").alias(key)).agg(F.collect_set(F.col("line").cast("int")).alias(gone))
+    kept = F.filter(F.split("text", "\n", -1), lambda x, i: ~F.array_contains(gone, i))
+    joined = texts.join(lines, F.col("doc_id") == F.col(key), "left")
+    text = F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    return joined.withColumn("text", text).select(texts.columns)

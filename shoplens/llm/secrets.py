@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.columns import unused_name
+
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = "AKIA[A-Z0-9]{12,}"
 HEX = "[0-9a-f]{32,}"
@@ -89,8 +91,8 @@ def _random_words(found: Column, share: float) -> Column:
     return F.when(F.size(found) == 0, found).otherwise(F.element_at(F.transform(F.array(tested), control), 1))
 
 
-def find_secrets(texts: DataFrame, text_column: str = "text", share: float = 0.05) -> DataFrame:
-    """Add the column ``secrets`` to ``texts``: spans (``start``, ``kind``, ``end``, ``word``) in code points, by start.
+def find_secrets(texts: DataFrame, text_column: str = "text", share: float = 0.05, name: str = "secrets") -> DataFrame:
+    """Add a column, called ``secrets`` or ``name``, to ``texts``: spans (``start``, ``kind``, ``end``, ``word``) in code points, by start.
 
     ``kind`` numbers ``KINDS``.  ``share`` bounds the real keys among the words dismissed as ordinary.
     Random words that overlap a known form are left out.  A null text has no spans.
@@ -103,7 +105,7 @@ def find_secrets(texts: DataFrame, text_column: str = "text", share: float = 0.0
         alone = lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
         return F.array_sort(F.concat(base, F.filter(_random_words(_matches(text, WORD, 3), share), alone)))
 
-    return texts.withColumn("secrets", F.element_at(F.transform(F.array(known), join), 1))
+    return texts.withColumn(name, F.element_at(F.transform(F.array(known), join), 1))
 
 
 def span_text(spans: Column) -> Column:
@@ -124,7 +126,8 @@ def secret_report(texts: DataFrame) -> DataFrame:
 
 def mask_secrets(texts: DataFrame) -> DataFrame:
     """``texts`` with each secret in ``text`` replaced by its kind in angle brackets."""
-    found = find_secrets(texts)
+    spans = unused_name("secrets", texts.columns)
+    found = find_secrets(texts, name=spans)
 
     def step(state: Column, span: Column) -> Column:
         # a span that overlaps the one before is masked from where that one ended
@@ -135,5 +138,5 @@ def mask_secrets(texts: DataFrame) -> DataFrame:
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     end = lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(F.col("text"), s["at"] + 1, F.length("text")))
-    masked = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, step, end)).otherwise(F.col("text"))
+    masked = F.when(F.size(spans) > 0, F.aggregate(spans, start, step, end)).otherwise(F.col("text"))
     return found.withColumn("text", masked).select(texts.columns)

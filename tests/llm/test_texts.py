@@ -39,7 +39,9 @@ def test_tree_concatenation_equals_the_library():
 
 def test_encoding_and_packing(corpus, empty):
     ids = {r.doc_id: r.ids for r in encode_documents(corpus, PATH).collect()}
-    pieces = pack_documents(corpus, PATH, size=64).collect()
+    packed = pack_documents(corpus, PATH, size=64)
+    assert dict(packed.dtypes)["piece"] == "int"
+    pieces = packed.collect()
     used = Counter()
     for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
         assert p.offset == used[p.sequence_id]
