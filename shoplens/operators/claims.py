@@ -28,12 +28,7 @@ def stores_without_claims(t: Tables) -> DataFrame:
     the answer 0, exactly as ``NOT IN`` does.
     """
     claimed = t.warranty.select("sale_id").distinct()
-    sale_store = t.sales.select("sale_id", "store_id").distinct()
-    claimed_stores = (
-        claimed.join(sale_store, claimed["sale_id"] == sale_store["sale_id"], "left")
-        .select(sale_store["store_id"])
-        .distinct()
-    )
+    claimed_stores = claimed.join(t.sales.select("sale_id", "store_id"), "sale_id", "left").select("store_id").distinct()
     has_null = claimed_stores.agg(F.max(F.col("store_id").isNull().cast("int")).alias("has_null"))
     free = t.stores.join(
         claimed_stores.where(F.col("store_id").isNotNull()), "store_id", "left_anti"
@@ -605,3 +600,52 @@ FROM l, (VALUES (30), (90), (180), (365)) a(age_days)
 WHERE last_day(sale_month) + age_days <= DATE '2024-12-31'
 GROUP BY 1, 2, 3
 """
+
+
+def store_claim_excess(t: Tables, as_of: dt.date | str | None = None, warranty_days: int = 365) -> DataFrame:
+    """Claimed lines of each store against those that its products lead to expect.
+
+    Only lines whose warranty has run out by ``as_of`` count.  Lines are first
+    added up per store and product, so the products' shares join a table far
+    smaller than the sales.  ``chance_spread`` is the standard deviation of the
+    claimed lines if claims were chance.
+    """
+    first = t.warranty.where(F.col("sale_id").isNotNull()).groupBy("sale_id").agg(F.min("claim_date").alias("first_claim"))
+    sold = (
+        t.sales.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
+        .where(F.col("sale_date") <= F.date_sub(F.lit(as_date(as_of)), warranty_days))
+        .join(first, "sale_id", "left")
+        .groupBy("store_id", "product_id")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(F.datediff("first_claim", "sale_date") <= warranty_days).alias("claimed_lines"),
+        )
+    )
+    shares = sold.groupBy("product_id").agg((F.sum("claimed_lines") / F.sum("lines")).alias("share"))
+    expected = F.col("lines") * F.col("share")
+    return (
+        sold.join(shares, "product_id")
+        .groupBy("store_id")
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.sum("claimed_lines").alias("claimed_lines"),
+            F.sum(expected).alias("expected_lines"),
+            F.sqrt(F.sum(expected * (1 - F.col("share")))).alias("chance_spread"),
+        )
+        .select(
+            "store_id", "lines", "claimed_lines", "expected_lines",
+            F.try_divide("claimed_lines", "expected_lines").alias("ratio"), "chance_spread",
+        )
+    )
+
+
+STORE_CLAIM_EXCESS_SQL = """
+WITH f AS (SELECT sale_id, MIN(claim_date) AS first_claim FROM warranty GROUP BY sale_id),
+l AS (SELECT s.store_id, s.product_id, COALESCE(f.first_claim - s.sale_date <= 365, FALSE)::INT AS claimed
+      FROM retail_sales s LEFT JOIN f ON f.sale_id = s.sale_id
+      WHERE s.store_id IS NOT NULL AND s.product_id IS NOT NULL AND s.sale_date <= DATE '2024-12-31' - 365),
+p AS (SELECT product_id, AVG(claimed) AS share FROM l GROUP BY product_id)
+SELECT store_id, COUNT(*) AS lines, SUM(claimed)::BIGINT AS claimed_lines, SUM(share) AS expected_lines,
+       CASE WHEN SUM(share) > 0 THEN SUM(claimed) / SUM(share) END AS ratio, sqrt(SUM(share * (1 - share))) AS chance_spread
+FROM l JOIN p ON l.product_id = p.product_id GROUP BY store_id
+"""

@@ -70,3 +70,46 @@ times AS (SELECT level, id, (epoch_us(repaired) - epoch_us(opened)) / 8640000000
 SELECT level, id, COUNT(*) AS claims, COUNT(days) AS repaired, AVG(days) AS mean_days, quantile_cont(days, 0.5) AS median_days
 FROM times GROUP BY level, id
 """
+
+
+def reconcile_claim_status(t: Tables, repair_log: DataFrame) -> DataFrame:
+    """Claims whose newest status in the claims feed and in the repair log differ, or that one of them lacks.
+
+    Both tables are reduced to the newest row per claim before they meet.
+    """
+    newest = F.max(F.struct("received_at", "repair_status")).alias("w")
+    feed = t.warranty.groupBy("claim_id").agg(newest)
+    last = F.max(F.struct("changed_at", "change_id", "repair_status")).alias("l")
+    log = repair_log.where(F.col("claim_id").isNotNull() & F.col("changed_at").isNotNull()).groupBy("claim_id").agg(last)
+    differs = ~F.col("w.repair_status").eqNullSafe(F.col("l.repair_status"))
+    problem = (
+        F.when(F.col("l").isNull(), F.lit("missing in repair_log"))
+        .when(F.col("w").isNull(), F.lit("missing in warranty"))
+        .when(differs, F.lit("status differs"))
+    )
+    return (
+        feed.join(log, "claim_id", "full")
+        .select(
+            "claim_id",
+            problem.alias("problem"),
+            F.col("w.repair_status").alias("warranty_status"),
+            "w.received_at",
+            F.col("l.repair_status").alias("log_status"),
+            "l.changed_at",
+        )
+        .where(F.col("problem").isNotNull())
+    )
+
+
+RECONCILE_CLAIM_STATUS_SQL = """
+WITH w AS (SELECT claim_id, repair_status, received_at FROM warranty
+           QUALIFY ROW_NUMBER() OVER (PARTITION BY claim_id ORDER BY received_at DESC) = 1),
+l AS (SELECT claim_id, repair_status, changed_at FROM repair_log WHERE claim_id IS NOT NULL AND changed_at IS NOT NULL
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY claim_id ORDER BY changed_at DESC, change_id DESC) = 1)
+SELECT COALESCE(w.claim_id, l.claim_id) AS claim_id,
+       CASE WHEN l.claim_id IS NULL THEN 'missing in repair_log' WHEN w.claim_id IS NULL THEN 'missing in warranty'
+            ELSE 'status differs' END AS problem,
+       w.repair_status AS warranty_status, w.received_at, l.repair_status AS log_status, l.changed_at
+FROM w FULL JOIN l ON w.claim_id = l.claim_id
+WHERE w.claim_id IS NULL OR l.claim_id IS NULL OR w.repair_status IS DISTINCT FROM l.repair_status
+"""

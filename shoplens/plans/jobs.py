@@ -49,6 +49,8 @@ approx_distinct_products_sold = _over_tables(approx.approx_distinct_products_sol
 approx_premium_price_threshold = _over_tables(approx.approx_premium_price_threshold)
 products_bought_together = _over_tables(baskets.products_bought_together)
 above_average_claim_products = _over_tables(claims.above_average_claim_products)
+store_claim_excess = _over_tables(claims.store_claim_excess)
+launch_impact = _over_tables(trends.launch_impact)
 claim_development = _over_tables(claims.claim_development)
 claim_free_stores = _over_tables(claims.claim_free_stores)
 claim_probability_per_country = _over_tables(claims.claim_probability_per_country)
@@ -204,6 +206,11 @@ def repair_turnaround(spark: SparkSession, path: str) -> DataFrame:
     return repairs.repair_turnaround(load_tables(spark, path), source_tables.read_repair_log(spark, path))
 
 
+def reconcile_claim_status(spark: SparkSession, path: str) -> DataFrame:
+    """Claims on which the claims feed and the repair log under ``path`` disagree."""
+    return repairs.reconcile_claim_status(load_tables(spark, path), source_tables.read_repair_log(spark, path))
+
+
 def build_sales_mart(spark: SparkSession, path: str) -> DataFrame:
     """Store every sales line with its details in the shared folder, replacing the earlier mart; returns the stored rows."""
     return summaries.build_sales_mart(load_tables(spark, path), f"{checkpoint_root(spark)}/sales-mart")

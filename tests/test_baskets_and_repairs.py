@@ -28,14 +28,21 @@ def test_pairs_of_a_huge_receipt(spark, tables, per_group):
     assert_same_rows(rows_of(baskets.products_bought_together(t, per_group)), want)
 
 
-def test_repair_times_equal_sql(spark, tables, table_set):
+@pytest.mark.parametrize(
+    "analysis,sql",
+    [
+        (repairs.repair_turnaround, repairs.REPAIR_TURNAROUND_SQL),
+        (repairs.reconcile_claim_status, repairs.RECONCILE_CLAIM_STATUS_SQL),
+    ],
+)
+def test_repair_log_analyses_equal_sql(spark, tables, table_set, analysis, sql):
     con = duck(table_set)
     con.execute(f"CREATE VIEW repair_log AS SELECT * FROM '{os.path.join(data_path(table_set), 'repair_log.parquet')}'")
     log = read_repair_log(spark, data_path(table_set))
-    want = con.execute(repairs.REPAIR_TURNAROUND_SQL).fetchall()
-    assert_same_rows(rows_of(repairs.repair_turnaround(tables, log)), want)
+    want = con.execute(sql).fetchall()
+    assert_same_rows(rows_of(analysis(tables, log)), want)
     twice = replace(tables, sales=tables.sales.union(tables.sales), warranty=tables.warranty.union(tables.warranty))
-    assert_same_rows(rows_of(repairs.repair_turnaround(twice, log.union(log))), want)
+    assert_same_rows(rows_of(analysis(twice, log.union(log))), want)
 
 
 def test_mart_is_replaced(tables, table_set, tmp_path):
