@@ -8,6 +8,7 @@ lie in lines that Viterbi decoding marks as content, unless a base rule rejects
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -143,8 +144,13 @@ def _climb(weights: np.ndarray, gradient, steps: int) -> np.ndarray:
     return weights
 
 
-def train_line_model(texts: list[tuple[np.ndarray, bool]], steps: int = 150) -> LineModel:
-    """Fit the field to labelled texts, each given as the features of its lines and whether it is good."""
+def train_line_model(texts: list[tuple[np.ndarray, bool]], weights: dict[bool, float], steps: int = 150, run: int = 30) -> LineModel:
+    """Fit the field to labelled texts, each given as the features of its lines and whether it is good.
+
+    ``weights`` says how much a good and a bad text count.  Longer texts are learned in runs of ``run``
+    lines, so that they can be worked on side by side.
+    """
+    texts = [(x[i : i + run], y) for x, y in texts for i in range(0, len(x), run)]
     good = np.concatenate([np.full(len(x), y) for x, y in texts])
     features = np.concatenate([x for x, _ in texts])
     weight = np.where(good, 0.5 / max(good.sum(), 1), 0.5 / max((~good).sum(), 1))
@@ -159,8 +165,10 @@ def train_line_model(texts: list[tuple[np.ndarray, bool]], steps: int = 150) ->
     y = np.zeros((len(texts), longest), np.int64)
     y[there] = label
     follows = there[:, 1:]
-    seen_step = np.array([[((y[:, :-1] == a) & (y[:, 1:] == b) & follows).sum() for b in (0, 1)] for a in (0, 1)])
-    seen_start = np.bincount(y[:, 0], minlength=2)
+    own = np.array([weights[y] for _, y in texts])
+    seen_step = np.array([[own @ ((y[:, :-1] == a) & (y[:, 1:] == b) & follows).sum(axis=1) for b in (0, 1)] for a in (0, 1)])
+    seen_start = np.bincount(y[:, 0], own, minlength=2)
+    lines = own @ count
 
     def gradient(w: np.ndarray) -> np.ndarray:
         line, start, step = w[:FEATURES], w[FEATURES : FEATURES + 2], w[FEATURES + 2 :].reshape(2, 2)
@@ -175,41 +183,46 @@ def train_line_model(texts: list[tuple[np.ndarray, bool]], steps: int = 150) ->
         total = np.logaddexp.reduce(ahead[:, 0] + behind[:, 0], axis=1)
         content = np.exp(ahead[..., 1] + behind[..., 1] - total[:, None]) * there
         pair = ahead[:, :-1, :, None] + step + (score[:, 1:] + behind[:, 1:])[:, :, None, :] - total[:, None, None, None]
-        pair = (np.exp(np.where(follows[..., None, None], pair, -np.inf))).sum(axis=(0, 1))
-        begin = np.exp(ahead[:, 0] + behind[:, 0] - total[:, None]).sum(axis=0)
-        parts = [np.einsum("dt,dtf->f", (y - content) * there, x), seen_start - begin, (seen_step - pair).ravel()]
-        return np.concatenate(parts) / there.sum() - 1e-4 * w
+        pair = np.exp(np.where(follows[..., None, None], pair, -np.inf)).sum(axis=1)
+        pair = np.tensordot(own, pair, axes=1)
+        begin = own @ np.exp(ahead[:, 0] + behind[:, 0] - total[:, None])
+        parts = [np.einsum("dt,dtf->f", own[:, None] * (y - content) * there, x), seen_start - begin, (seen_step - pair).ravel()]
+        return np.concatenate(parts) / lines - 1e-4 * w
 
     w = _climb(np.concatenate([single, np.zeros(6)]), gradient, steps)
     return LineModel(w[:FEATURES], w[FEATURES : FEATURES + 2], w[FEATURES + 2 :].reshape(2, 2))
 
 
-def _line_features(limit: int):
+def _line_features():
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, column in text_slices(batch.column(1)):
                 lines = read_lines(column)
                 bounds = np.searchsorted(lines.text, np.arange(len(column) + 1))
-                rows = [lines.features[a : min(b, a + limit)].tobytes() for a, b in zip(bounds, bounds[1:])]
+                rows = [lines.features[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
                 yield pa.record_batch([batch.column(0).slice(at, len(column)), pa.array(rows, pa.binary())], ["good", "features"])
 
     return run
 
 
-def fit_line_model(texts: DataFrame, labels: DataFrame, sample: int = 2000, lines: int = 30) -> LineModel | None:
-    """Train on at most ``sample`` labelled documents, of each the first ``lines`` lines.
+def fit_line_model(texts: DataFrame, labels: DataFrame, sample: int = 2000) -> LineModel | None:
+    """Train on all lines of at most ``sample`` labelled documents, up to half of them of each kind.
 
     ``texts`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad).
-    The sample follows a hash of the id.  Without documents of both kinds there is no model: None.
+    The sample follows a hash of the id, and each kind weighs as much as it has labels.  Without
+    documents of both kinds there is no model: None.
     """
-    known = labels.where("doc_id is not null and quality is not null").select("doc_id", F.col("quality") == 1)
-    known = known.toDF("doc_id", "good").orderBy(F.xxhash64("doc_id"), "good").limit(sample)
-    rows = texts.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("good", "text")
-    rows = rows.mapInArrow(_line_features(lines), "good boolean, features binary").collect()
+    known = labels.where("doc_id is not null and quality is not null").select("doc_id", (F.col("quality") == 1).alias("good"))
+    total = {r.good: r["count"] for r in known.groupBy("good").count().collect()}
+    drawn = [known.where(F.col("good") == kind).orderBy(F.xxhash64("doc_id")).limit(sample // 2) for kind in (True, False)]
+    rows = texts.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id").select("good", "text")
+    rows = rows.mapInArrow(_line_features(), "good boolean, features binary").collect()
     rows = sorted((r.features, r.good) for r in rows if r.features)
-    if len({good for _, good in rows}) < 2:
+    found = Counter(good for _, good in rows)
+    if len(found) < 2:
         return None
-    return train_line_model([(np.frombuffer(x, np.float64).reshape(-1, FEATURES), good) for x, good in rows])
+    texts = [(np.frombuffer(x, np.float64).reshape(-1, FEATURES), good) for x, good in rows]
+    return train_line_model(texts, {kind: total[kind] / found[kind] for kind in found})
 
 
 def _judge(model: LineModel | None, least: float):
@@ -239,3 +252,16 @@ def judge_documents(texts: DataFrame, model: LineModel | None, least: float = 0.
     counts = ", ".join(f"{c} long" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"))
     schema = f"doc_id long, {counts}, base_failed boolean, content_share double, kept boolean"
     return texts.select(F.col("doc_id").cast("long"), "text").mapInArrow(_judge(model, least), schema)
+
+
+def keep_good_documents(texts: DataFrame, model: LineModel | None, least: float = 0.5) -> DataFrame:
+    """The rows of ``texts``, with all their columns, that :func:`judge_documents` keeps."""
+    judge = _judge(model, least)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                judged = judge(iter([batch.select(["doc_id", "text"])]))
+                yield batch.filter(pa.concat_arrays([verdict.column("kept") for verdict in judged]))
+
+    return texts.mapInArrow(run, texts.schema)

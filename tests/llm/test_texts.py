@@ -111,6 +111,19 @@ def test_quality_counts_and_verdicts(spark, corpus, empty):
     assert fit_line_model(empty, texts.selectExpr("doc_id", "1 quality").limit(0)) is None
 
 
+def test_quality_learns_from_all_lines_and_rare_kinds(spark):
+    """Made-up texts: menus follow 40 lines of prose, and only 6 of 3,000 labelled documents are bad."""
+    rng = random.Random(1)
+    prose = lambda: " ".join(rng.choices("river stone under a quiet green hill they walked slowly home".split(), k=12)) + "."
+    menu = lambda: rng.choice(["Home | Login | Cart", "Share this", "Next page >", "Terms | Privacy"])
+    bad = lambda: "\n".join([prose() for _ in range(40)] + [menu() for _ in range(400)])
+    texts = [bad() if i % 500 == 0 else "\n".join(prose() for _ in range(6)) for i in range(3000)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = fit_line_model(df, df.selectExpr("doc_id", "cast(doc_id % 500 > 0 as int) quality"), sample=400)
+    judged = judge_documents(df, model).where("not base_failed").collect()
+    assert judged and all(r.kept == (r.doc_id % 500 > 0) for r in judged)
+
+
 def test_toxicity_follows_the_examples(spark, empty):
     rng = random.Random(3)
     words = lambda extra: " ".join(rng.choices("abcdefghijklmnopqrstuvw", k=30) + [extra])
