@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.encoding import tokenizer_path
 from shoplens.llm.jobs import WORD_TOKENIZER
-from shoplens.llm.line_quality import fit_line_model, judge_documents
+from shoplens.llm.line_quality import fit_line_model, keep_good_documents
 from shoplens.llm.near_copies import near_copies
 from shoplens.llm.packing import pack_documents
 from shoplens.llm.repeated_lines import drop_lines, repeated_lines
@@ -24,7 +24,7 @@ from shoplens.llm.secrets import mask_secrets
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules accept."""
     model = fit_line_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.join(judge_documents(docs, model).where("kept").select("doc_id"), "doc_id", "left_semi")
+    return keep_good_documents(docs.where("doc_id is not null"), model)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
