@@ -3,9 +3,10 @@
 Everything is a Spark SQL expression over one row.  Long words that mix digits with letters are tested
 for randomness.  Each is read in the encoding its characters suggest, and must look like independent,
 uniform symbols in three tests: chi-squared over the quarters of the alphabet, runs above and below
-the middle, and correlation of neighbouring symbols.  A word is dismissed as ordinary by the
-Benjamini-Hochberg procedure over the words of its text, with weights in proportion to their length,
-because the tests tell more of longer words; so few real keys are among the words dismissed.
+the middle, and correlation of neighbouring symbols.  Names and numbers strung together can pass these
+by chance, so a word must also be more irregular than ordinary words are.  The Benjamini-Hochberg
+procedure over the words of a text then bounds the share of ordinary words among those reported, with
+weights in proportion to their length, because the tests tell more of longer words.
 """
 
 from __future__ import annotations
@@ -22,6 +23,12 @@ HEX = "[0-9a-f]{32,}"
 WORD = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: The less common half of the letters in English text.
+RARE = "MFPGWYBVKXJQZmfpgwybvkxjqz"
+#: Share of irregular steps in ordinary words, generously; random words have over half.
+ORDINARY = 0.3
+#: Matches whose places are added up together; a long list of them is built block by block.
+_BLOCK = 128
 _SPAN = "array<struct<start:int,kind:int,end:int,word:string>>"
 
 
@@ -36,8 +43,18 @@ def _matches(text: Column, pattern: str, kind: int, passes=None) -> Column:
         keep = piece["word"].isNotNull() if passes is None else piece["word"].isNotNull() & passes(piece["word"])
         return F.struct(end.alias("at"), F.when(keep, F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
-    found = F.aggregate(pieces, start, step, lambda state: state["spans"])
+
+    def add_block(state: Column, block: Column) -> Column:
+        done = F.aggregate(F.slice(block["pieces"], block["first"], F.lit(_BLOCK)), F.struct(state["at"].alias("at"), F.array().cast(_SPAN).alias("spans")), step)
+        join = lambda x: F.struct(x["at"].alias("at"), F.array_append(state["blocks"], x["spans"]).alias("blocks"))
+        return F.element_at(F.transform(F.array(done), join), 1)
+
+    def add_all(pieces: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(1), F.size(pieces), F.lit(_BLOCK)), lambda i: F.struct(i.alias("first"), pieces.alias("pieces")))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("blocks"))
+        return F.aggregate(blocks, start, add_block, lambda state: F.flatten(state["blocks"]))
+
+    found = F.element_at(F.transform(F.array(pieces), add_all), 1)
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(_SPAN))
 
 
@@ -76,25 +93,40 @@ def randomness(word: Column) -> Column:
     return F.element_at(F.transform(F.array(places), judge), 1)
 
 
-def _random_words(found: Column, share: float) -> Column:
-    """Of the words found in a text those that are not dismissed as ordinary."""
+def irregularity(word: Column) -> Column:
+    """Chance that an ordinary word has as many irregular steps: to a rare letter, from letters to digits or back, or to a capital."""
+    kind = lambda c: F.when(c.rlike("[0-9]"), 0).when(c.rlike("[A-Z]"), 1).when(c.rlike("[a-z]"), 2)
+    irregular = lambda p: F.lit(RARE).contains(p["b"]) | F.coalesce((kind(p["a"]) != kind(p["b"])) & ~(p["a"].rlike("[A-Z]") & p["b"].rlike("[a-z]")), F.lit(False))
+
+    def judge(x: Column) -> Column:
+        n = F.size(x) - 1
+        pairs = F.zip_with(F.slice(x, F.lit(1), n), F.slice(x, F.lit(2), n), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+        z = (F.size(F.filter(pairs, irregular)) - 0.5 - ORDINARY * n) / F.sqrt(ORDINARY * (1 - ORDINARY) * n)
+        return F.when(z > 0, _tail(z)).otherwise(1.0)
+
+    return F.element_at(F.transform(F.array(F.split(word, "(?!^)(?!$)")), judge), 1)
+
+
+def _random_words(found: Column, share: float, lost: float) -> Column:
+    """The words found in a text that pass the tests and, but for a part of ``share``, are no ordinary ones."""
 
     def control(tested: Column) -> Column:
         total = F.aggregate(tested, F.lit(0.0), lambda s, w: s + F.length(w["span"]["word"]))
-        order = F.array_sort(F.transform(tested, lambda w: w["chance"] * total / F.size(tested) / F.length(w["span"]["word"])))
-        dismissed = F.filter(order, lambda p, i: p <= share * (i + 1) / F.size(tested))
-        limit = F.coalesce(F.array_max(dismissed), F.lit(-1.0))
-        kept = F.filter(tested, lambda w: w["chance"] * total / F.size(tested) / F.length(w["span"]["word"]) > limit)
-        return F.transform(kept, lambda w: w["span"])
+        weighted = lambda w: w["chance"] * total / F.size(tested) / F.length(w["span"]["word"])
+        passed = F.filter(F.array_sort(F.transform(tested, weighted)), lambda p, i: p <= share * (i + 1) / F.size(tested))
+        limit = F.coalesce(F.array_max(passed), F.lit(-1.0))
+        return F.transform(F.filter(tested, lambda w: weighted(w) <= limit), lambda w: w["span"])
 
-    tested = F.transform(found, lambda s: F.struct(s.alias("span"), randomness(s["word"]).alias("chance")))
+    chance = lambda word: F.when(randomness(word) > lost, irregularity(word)).otherwise(1.0)
+    tested = F.transform(found, lambda s: F.struct(s.alias("span"), chance(s["word"]).alias("chance")))
     return F.when(F.size(found) == 0, found).otherwise(F.element_at(F.transform(F.array(tested), control), 1))
 
 
-def find_secrets(texts: DataFrame, text_column: str = "text", share: float = 0.05, name: str = "secrets") -> DataFrame:
+def find_secrets(texts: DataFrame, text_column: str = "text", share: float = 0.01, lost: float = 0.01, name: str = "secrets") -> DataFrame:
     """Add a column, called ``secrets`` or ``name``, to ``texts``: spans (``start``, ``kind``, ``end``, ``word``) in code points, by start.
 
-    ``kind`` numbers ``KINDS``.  ``share`` bounds the real keys among the words dismissed as ordinary.
+    ``kind`` numbers ``KINDS``.  ``share`` bounds the ordinary words among the random ones
+    reported, and ``lost`` the random words that the randomness tests turn away.
     Random words that overlap a known form are left out.  A null text has no spans.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
@@ -103,7 +135,7 @@ def find_secrets(texts: DataFrame, text_column: str = "text", share: float = 0.0
 
     def join(base: Column) -> Column:
         alone = lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-        return F.array_sort(F.concat(base, F.filter(_random_words(_matches(text, WORD, 3), share), alone)))
+        return F.array_sort(F.concat(base, F.filter(_random_words(_matches(text, WORD, 3), share, lost), alone)))
 
     return texts.withColumn(name, F.element_at(F.transform(F.array(known), join), 1))
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -18,7 +20,7 @@ from shoplens.llm.encoding import RunEncoder, encode_documents, tokenizer_path
 from shoplens.llm.language_model import score_texts
 from shoplens.llm.line_quality import fit_line_model, judge_documents
 from shoplens.llm.packing import pack_documents, plan_bins
-from shoplens.llm.secrets import KINDS, find_secrets, mask_secrets
+from shoplens.llm.secrets import KINDS, find_secrets, mask_secrets, secret_report
 from shoplens.llm.toxicity import fit_index, score_toxicity, telling_terms
 
 PATH = tokenizer_path("word_bpe_49k.json")
@@ -79,6 +81,49 @@ def test_language_model_base_is_exact_and_model_beats_it(corpus, empty):
     assert score_texts(empty).collect() == []
 
 
+def test_language_model_equals_plain_interpolation(corpus):
+    """Exact estimates and the same weights by expectation-maximisation, word by word."""
+    rows = [(r.doc_id, WORD.findall((r.text or "").translate(LOWER))) for r in corpus.collect()]
+    part = lambda i: 0 if i is None else zlib.crc32(str(i).encode()) % 10
+
+    def count(parts: set) -> list[Counter]:
+        out = [Counter(), Counter(), Counter()]
+        for i, words in rows:
+            if part(i) in parts:
+                padded = [None, None, *words, None]
+                out[0].update((w,) for w in padded[2:])
+                for n in (2, 3):
+                    out[n - 1].update(tuple(padded[k : k + n]) for k in range(len(padded) - n + 1))
+        return out
+
+    def estimates(words: list, counts: list[Counter], kinds: int):
+        total, padded = sum(counts[0].values()), [None, None, *words, None]
+        for k in range(2, len(padded)):
+            c = counts[0][(padded[k],)]
+            found, level = [(c + 0.1) / (total + 0.1 * (kinds + 1))], (0, 0)
+            for n in (2, 3):
+                context = counts[n - 2][tuple(padded[k - n + 1 : k])]
+                found.append(counts[n - 1][tuple(padded[k - n + 1 : k + 1])] / context if context and c else 0)
+                level = (n, context.bit_length()) if context else level
+            yield level, found
+
+    full = count(set(range(1, 10)))
+    kinds, deleted, weights = len(full[0]), count(set(range(2, 10))), {}
+    held = [x for i, words in rows if part(i) == 1 for x in estimates(words, deleted, kinds)]
+    for _ in range(50):
+        sums = {}
+        for level, found in held:
+            mixed = [w * p for w, p in zip(weights.get(level, [1 / 3] * 3), found)]
+            total = sums.setdefault(level, [1, 0, 0])
+            for n in range(3):
+                total[n] += mixed[n] / sum(mixed)
+        weights = {level: [x / sum(total) for x in total] for level, total in sums.items()}
+    score = lambda words: sum(math.log10(sum(w * p for w, p in zip(weights.get(level, [1, 0, 0]), found))) for level, found in estimates(words, full, kinds))
+    want = sorted((i or -1, score(words)) for i, words in rows)
+    for (i, a), (j, b) in zip(want, sorted((r.doc_id or -1, r.score) for r in score_texts(corpus).collect())):
+        assert i == j and math.isclose(a, b, rel_tol=0.02)
+
+
 def test_rare_ngrams_count_in_a_large_corpus(spark):
     """Word sequences seen three times among over three million tokens still tell which word follows; all texts are made up."""
     ids = {k: [i for i in range(4000) if zlib.crc32(str(i).encode()) % 10 == k] for k in (0, 1, 2, 3)}
@@ -172,3 +217,31 @@ def test_secrets_are_found_and_masked(spark):
         assert all(text[s.start : s.end] == s.word for s in r.secrets)
     masked = [r.text for r in mask_secrets(texts).orderBy("doc_id").collect()]
     assert masked[0] == 'é <assign>" x' and masked[4] == "see <random> there" and masked[-1] is None
+
+
+def test_known_secrets_equal_plain_patterns(spark, empty):
+    """Texts strung together from made-up fragments, some with hundreds of matches."""
+    rng = random.Random(8)
+    parts = ['password="', "Token: ", "api_key=", "API-KEY=", "secret", "AKIA", "Z9" * 6, "0f" * 16, "hunter2hunter2", "é😀", " ", "\n", "'", ":", "=", "x"]
+    texts = ["".join(rng.choices(parts, k=rng.choice([0, 5, 30, 2000]))) for _ in range(200)]
+    assign = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    kinds = [(assign, lambda m: len(m[2]) >= 8), ("AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 16), ("[0-9a-f]+", lambda m: len(m[0]) >= 32)]
+    found = secret_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        spans = sorted((m.start(), i, m.end()) for i, (pattern, passes) in enumerate(kinds) for m in re.finditer(pattern, texts[r.doc_id]) if passes(m))
+        text = ",".join(f"{KINDS[i]}:{start}:{end}" for start, i, end in spans)
+        assert r.base_sha256 == hashlib.sha256(text.encode()).hexdigest()
+        assert [r.n_assign, r.n_access, r.n_hex] == [sum(i == k for _, i, _ in spans) for k in range(3)]
+    assert secret_report(empty).collect() == []
+
+
+def test_random_keys_are_told_from_ordinary_words(spark):
+    """Made-up names with numbers in them, and random keys of 24 letters and digits."""
+    ordinary = """covid19vaccinationcentre chapter12section4paragraph 2024-01-15T09-30-00Z-backup IMG_20240115_093000_LARGE
+        ISO9001certifiedcompany2015 release_notes_version_2_14_final images/2023/station-photo-7""".split()
+    rng = random.Random(6)
+    keys = ["".join(rng.choices("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", k=24)) for _ in range(200)]
+    texts = spark.createDataFrame([(w, w in keys) for w in ordinary + keys], "text string, key boolean")
+    hits = [r.key for r in find_secrets(texts).where("size(secrets) > 0").collect()]
+    assert all(hits) and len(hits) > 170
