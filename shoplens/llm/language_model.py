@@ -10,7 +10,7 @@ the counts of all chunks and answers each chunk with the totals of the n-grams i
 n-gram costs one entry per chunk, also if it is very common.
 
 Words have 64-bit hashes.  Longer n-grams have hashes just long enough for the corpus: whatever its
-size, about one n-gram in a million shares its hash, and so its count, with another.
+size, at most one n-gram in 65,000 shares its hash, and so its count, with another.
 """
 
 from __future__ import annotations
@@ -89,8 +89,8 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
 
 
 def hash_bits(characters: int) -> int:
-    """Length of the hashes that tell longer n-grams of a corpus apart."""
-    return min(64, 20 + max(characters // 4, 1).bit_length())
+    """Length of the hashes that tell longer n-grams of a corpus apart, at four characters a word or more."""
+    return min(64, 16 + max(characters // 4, 1).bit_length())
 
 
 def _ngrams(tokens: SimpleNamespace, n: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,11 +133,12 @@ def _keep(order: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, ids, tokens, texts in _chunks(batches, order):
             known, place, count = np.unique(tokens.hash, return_inverse=True, return_counts=True)
-            frequent = np.argsort(-count, kind="stable")
+            # common words have low numbers; words about as common stay in order, so their differences are small
+            frequent = np.argsort(-np.log2(count).astype(np.int64), kind="stable")
             rank = np.empty(len(known), np.uint32)
             rank[frequent] = np.arange(len(known))
             length = np.bincount(tokens.text, minlength=texts).astype(np.uint32)
-            yield _batch([(None, chunk, 0, _pack(known[frequent]), _pack(rank[place]), _pack(length), ids.to_pylist())], _ASKED)
+            yield _batch([(None, chunk, 0, _pack(known[frequent], True), _pack(rank[place]), _pack(length), ids.to_pylist())], _ASKED)
 
     return run
 
@@ -155,7 +156,9 @@ def _answer(group: pa.Table) -> pa.Table:
         known, place = np.unique(np.concatenate(items), return_inverse=True)
         sums = [np.bincount(place, weights=np.concatenate(x), minlength=len(known)).astype(np.int64) for x in (counts, held)]
         cuts = np.cumsum([len(x) for x in items])[:-1]
-        split = zip(own["chunk"].to_pylist(), *(np.split(x[place], cuts) for x in sums))
+        # only texts of the held-out part need its counts
+        answers = sums[0][place], np.where(np.concatenate(held) > 0, sums[1][place], 0)
+        split = zip(own["chunk"].to_pylist(), *(np.split(x, cuts) for x in answers))
         rows += [(part, chunk, order, None, _pack(a), _pack(b), None) for chunk, a, b in split]
         if order == 1:
             rows.append((part, -1, 0, None, None, None, [int(sums[0].sum()), int(sums[1].sum()), int((sums[0] > 0).sum())]))
@@ -173,7 +176,7 @@ def _gather(order: int, bits: int):
         own = group.filter(pa.array(n == 0))
         if own.num_rows != 1:
             raise ValueError("the texts were not in the same partitions when they were read again; checkpoint them first")
-        known, place, length = (_unpack(own[c][0].as_py(), k) for c, k in (("items", np.uint64), ("counts", np.uint32), ("held", np.uint32)))
+        known, place, length = (_unpack(own[c][0].as_py(), k, c == "items") for c, k in (("items", np.uint64), ("counts", np.uint32), ("held", np.uint32)))
         tokens = SimpleNamespace(text=np.repeat(np.arange(len(length)), length), hash=known[place])
         found = np.zeros((2, order, len(place)), np.int64)
         for k in range(1, order + 1):
@@ -223,12 +226,12 @@ def _compare(counts: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _evidence(counts: np.ndarray, length: np.ndarray, held: np.ndarray) -> list[int]:
-    """Tokens of the texts marked ``held`` by context level and by their estimates in steps of a quarter of a power of two.
+    """Tokens of the texts marked ``held`` by context level and by their estimates in steps of half a power of two.
 
     ``counts`` are without those texts.  Each number holds such a cell and, in its low 32 bits, the tokens in it.
     """
     _, cell, ratios, text = _compare(counts, length)
-    steps = np.where(ratios > 0, np.clip(np.round(4 * np.log2(np.maximum(ratios, 1e-30))), -250, 4) + 251, 0).astype(np.int64)
+    steps = np.where(ratios > 0, np.clip(np.round(2 * np.log2(np.maximum(ratios, 1e-30))), -250, 4) + 251, 0).astype(np.int64)
     for column_steps in steps.T:
         cell = cell * 256 + column_steps
     cell, count = np.unique(cell[held[text]], return_counts=True)
@@ -243,7 +246,7 @@ def learn_weights(cells: np.ndarray, counts: np.ndarray, order: int, scale: floa
     weights = np.full((LEVELS * (order - 1) + 1, order), 1 / order)
     ratios = [np.ones(len(cells))]
     for _ in range(order - 1):
-        ratios.insert(1, np.where(cells % 256 > 0, scale * 2.0 ** ((cells % 256 - 251) / 4), 0))
+        ratios.insert(1, np.where(cells % 256 > 0, scale * 2.0 ** ((cells % 256 - 251) / 2), 0))
         cells = cells // 256
     ratios = np.stack(ratios, axis=1)
     for _ in range(steps):
