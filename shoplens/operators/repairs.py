@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.slices import group_medians
-from shoplens.sources.tables import Tables
+from shoplens.functions.ranking import Order
+from shoplens.functions.slices import group_medians, with_recent_rows
+from shoplens.sources.store import ensure_folder
+from shoplens.sources.tables import REPAIR_LOG, Tables
 
 #: Statuses of a finished repair.
 DONE = ("Paid Repaired", "Completed")
 DAY_MICROS = 86_400_000_000
+#: Parts of the stored repair history; a batch rewrites only those that hold its claims.
+HISTORY_PARTS = 64
 
 
 def repair_times(repair_log: DataFrame, done: tuple[str, ...] = DONE) -> DataFrame:
@@ -113,3 +117,58 @@ SELECT COALESCE(w.claim_id, l.claim_id) AS claim_id,
 FROM w FULL JOIN l ON w.claim_id = l.claim_id
 WHERE w.claim_id IS NULL OR l.claim_id IS NULL OR w.repair_status IS DISTINCT FROM l.repair_status
 """
+
+
+def status_intervals(changes: DataFrame) -> DataFrame:
+    """Each status change with the time from which it held (``valid_from``) and that of the claim's next change (``valid_to``).
+
+    The last change of a claim holds on: its ``valid_to`` is null.  Replayed changes count once.
+    """
+    latest_first = [Order("changed_at", True), Order("change_id", True)]
+    following = with_recent_rows(changes.distinct(), ["claim_id"], latest_first, 1, lambda w: {"valid_to": F.lag("changed_at").over(w)})
+    return following.select("change_id", "claim_id", "repair_status", F.col("changed_at").alias("valid_from"), "valid_to")
+
+
+def _replace_parts(rows: DataFrame, table: str) -> None:
+    """Store ``rows`` in place of the partitions (``part``) that they belong to."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(table)
+
+
+def build_repair_history(spark: SparkSession, changes: DataFrame, table: str, quarantine: str) -> DataFrame:
+    """Work a batch of ``repair_log`` rows into the stored history of repair statuses; returns the history.
+
+    A claim had the status of the row with ``valid_from <= time < valid_to``.  Late changes split the
+    interval they fall into, so batches in any split or order, or replayed, give the same
+    table.  Changes without a claim or a time go to the table ``quarantine``, each once.
+    """
+    for folder in (table, quarantine):
+        ensure_folder(spark, folder)
+    changes = changes.select(REPAIR_LOG.fieldNames())
+    usable = F.col("claim_id").isNotNull() & F.col("changed_at").isNotNull()
+    held_back = spark.read.schema(REPAIR_LOG).parquet(quarantine).drop("part").unionByName(changes.where(~usable)).distinct()
+    _replace_parts(held_back.withColumn("part", F.lit(0)), quarantine)
+
+    part = F.pmod(F.hash("claim_id"), F.lit(HISTORY_PARTS))
+    new = changes.where(usable)
+    touched = [row.part for row in new.select(part.alias("part")).distinct().collect()]
+    known = _stored_history(spark, table).where(F.col("part").isin(touched))
+    known = known.select("change_id", "claim_id", F.col("valid_from").alias("changed_at"), "repair_status")
+    _replace_parts(status_intervals(known.unionByName(new)).withColumn("part", part), table)
+    return read_repair_history(spark, table)
+
+
+def _stored_history(spark: SparkSession, table: str) -> DataFrame:
+    schema = "change_id long, claim_id string, repair_status string, valid_from timestamp, valid_to timestamp, part int"
+    return spark.read.schema(schema).parquet(table)
+
+
+def read_repair_history(spark: SparkSession, table: str) -> DataFrame:
+    """The stored history: one row per status change."""
+    return _stored_history(spark, table).drop("part")
+
+
+REPAIR_HISTORY_SQL = """
+SELECT change_id, claim_id, repair_status, changed_at AS valid_from,
+       LEAD(changed_at) OVER (PARTITION BY claim_id ORDER BY changed_at, change_id) AS valid_to
+FROM (SELECT DISTINCT * FROM repair_log WHERE claim_id IS NOT NULL AND changed_at IS NOT NULL) changes
+"""

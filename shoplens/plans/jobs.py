@@ -211,6 +211,12 @@ def reconcile_claim_status(spark: SparkSession, path: str) -> DataFrame:
     return repairs.reconcile_claim_status(load_tables(spark, path), source_tables.read_repair_log(spark, path))
 
 
+def build_repair_history(spark: SparkSession, path: str) -> DataFrame:
+    """Store the status history of all repairs under ``path`` in a new table; returns it."""
+    folder = run_folder(spark, "repair-history")
+    return repairs.build_repair_history(spark, source_tables.read_repair_log(spark, path), f"{folder}/history", f"{folder}/quarantine")
+
+
 def build_sales_mart(spark: SparkSession, path: str) -> DataFrame:
     """Store every sales line with its details in the shared folder, replacing the earlier mart; returns the stored rows."""
     return summaries.build_sales_mart(load_tables(spark, path), f"{checkpoint_root(spark)}/sales-mart")

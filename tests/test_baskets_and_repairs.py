@@ -49,3 +49,33 @@ def test_mart_is_replaced(tables, table_set, tmp_path):
     want = duck(table_set).execute(summaries.SALES_MART_SQL).fetchall()
     for _ in range(2):
         assert_same_rows(rows_of(summaries.build_sales_mart(tables, str(tmp_path / "mart"))), want)
+
+
+def test_repair_history_from_any_batches(spark, table_set, tmp_path):
+    """Batches out of order and replayed give the history that SQL states over the whole log."""
+    source = os.path.join(data_path(table_set), "repair_log.parquet")
+    con = duck(table_set)
+    con.execute(f"CREATE VIEW repair_log AS SELECT * FROM '{source}'")
+    want = con.execute(repairs.REPAIR_HISTORY_SQL).fetchall()
+    log = read_repair_log(spark, data_path(table_set))
+    table, quarantine = str(tmp_path / "history"), str(tmp_path / "quarantine")
+    late, early = log.where("change_id % 3 = 0"), log.where("change_id % 3 != 0")
+    for batch in (late, early, late, log.limit(0)):
+        history = repairs.build_repair_history(spark, batch, table, quarantine)
+    assert_same_rows(rows_of(history), want)
+    held_back = con.execute("SELECT COUNT(*) FROM (SELECT DISTINCT * FROM repair_log WHERE claim_id IS NULL OR changed_at IS NULL)").fetchone()[0]
+    assert spark.read.parquet(quarantine).count() == held_back
+
+
+def test_status_intervals_of_one_long_history(spark):
+    """A made-up claim with most changes of the log, some at the same time."""
+    times = [f"2024-01-{1 + i // 40:02d} {i // 2 % 20:02d}:00:00" for i in range(400)]
+    rows = [(i, "C1" if i % 8 else "C2", t, None) for i, t in enumerate(times)]
+    changes = spark.createDataFrame(rows, "change_id long, claim_id string, changed_at string, repair_status string")
+    found = repairs.status_intervals(changes).collect()
+    assert len(found) == len(rows)
+    following = {}
+    for i, claim, t, _ in sorted(rows, key=lambda r: (r[2], r[0]), reverse=True):
+        row = next(r for r in found if r.change_id == i)
+        assert (row.valid_from, row.valid_to) == (t, following.get(claim))
+        following[claim] = t
