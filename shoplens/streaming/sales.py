@@ -1,19 +1,23 @@
 """Load arriving sales files into the stored sales table, once each.
 
-The sales files are read as a stream with the declared schema.  A streaming
-deduplication over all six columns remembers every row already stored, with
-no watermark, so a redelivered identical row is dropped however late it comes,
-while rows differing in any column are all kept.  The file sink appends by
-sale year and commits each micro-batch exactly once, and the checkpoint lets a
-stopped job resume without loss or duplicates.
+The sales files are read as a stream with the declared schema.  Of each micro-batch, the distinct rows
+that no earlier micro-batch stored are added to the table, as a folder of their own (``epoch=<n>``) with
+a folder per sale year.  So a redelivered identical row is dropped however late it comes, while rows
+differing in any column are all kept, and the memory needed does not grow with the table.  A folder
+appears as a whole, and a micro-batch that is replayed after a stop finds it and adds nothing.  Every
+micro-batch after the first reads the stored table once, so the trigger interval should grow with it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from shoplens.sources.store import path_exists, publish_once
 from shoplens.sources.tables import SALES, SALES_COLUMNS
 
 
@@ -30,22 +34,33 @@ def read_sales_stream(
 
 
 def start_sales_ingest(sales_stream: DataFrame, table: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Append each distinct sales row once to ``table``, partitioned by sale year."""
+    """Append each distinct sales row once to ``table``, partitioned by micro-batch and sale year."""
+
+    def append(batch: DataFrame, epoch: int) -> None:
+        new = batch.select(*SALES_COLUMNS).distinct()
+        if path_exists(batch.sparkSession, table):
+            stored = _read_stored(batch.sparkSession, table).where(F.col("epoch") < epoch)
+            same = reduce(Column.__and__, [new[c].eqNullSafe(stored[c]) for c in SALES_COLUMNS])
+            new = new.join(stored, same, "left_anti")
+        publish_once(new.withColumn("sale_year", F.year("sale_date")), table, f"epoch={epoch}", ("sale_year",))
+
     return (
-        sales_stream.dropDuplicates(SALES_COLUMNS)
-        .withColumn("sale_year", F.year("sale_date"))
-        .writeStream.format("parquet")
-        .partitionBy("sale_year")
+        sales_stream.writeStream.foreachBatch(append)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(**trigger)
-        .start(table)
+        .start()
     )
 
 
+def _read_stored(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.schema(T.StructType([*SALES.fields, T.StructField("epoch", T.LongType())])).parquet(table)
+
+
 def read_ingested_sales(spark: SparkSession, table: str) -> DataFrame:
-    """The stored sales table (committed files only) with the six sales columns."""
-    return spark.read.parquet(table).select(*[F.col(c).cast(f.dataType) for c, f in zip(SALES_COLUMNS, SALES.fields)])
+    """The stored sales table with the six sales columns (empty before the first rows)."""
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], SALES)
+    return _read_stored(spark, table).select(*SALES_COLUMNS)
 
 
 def ingest_sales_stream(spark: SparkSession, sales_stream: DataFrame, folder: str) -> DataFrame:

@@ -136,3 +136,30 @@ def test_claim_stream_counts_a_claim_without_arrival_time_first(spark, tmp_path)
     feed(files, source, 0, 1)
     stream = spark.readStream.schema(WARRANTY).parquet(source)
     assert_same_rows(rows_of(flag_claims_stream(spark, stream, t.sales, str(tmp_path / "run"))), want)
+
+
+def test_streams_read_tables_stored_as_folders(spark, tmp_path):
+    """Made-up rows: tables stored as folders of files are streamed whole, repeated rows stored once."""
+    import datetime as dt
+
+    from shoplens.plans import jobs
+
+    day = dt.date(2023, 1, 1)
+    sales = [(f"S{i % 7}", day, None if i % 7 == 3 else "ST1", "P1", 1, 1) for i in range(20)]
+    claims = [("C1", day + dt.timedelta(days=400), "S1", "Pending", dt.datetime(2024, 3, 1))]
+    spark.createDataFrame(sales, SALES).repartition(3).write.parquet(f"{tmp_path}/retail_sales.parquet")
+    spark.createDataFrame(claims, WARRANTY).write.parquet(f"{tmp_path}/warranty.parquet")
+    for name in ("category", "products", "stores"):
+        spark.createDataFrame([], "x string").write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_same_rows(rows_of(jobs.ingest_sales_stream(spark, str(tmp_path))), rows_of(spark.createDataFrame(sales[:7], SALES)))
+    assert rows_of(jobs.flag_claims_stream(spark, str(tmp_path))) == [("C1", monitoring.REASON_LATE)]
+
+
+def test_sales_ingest_drops_rows_that_come_again_in_later_files(spark, tmp_path):
+    """Made-up rows with nulls, delivered twice in different files, with a stop between them."""
+    rows = spark.createDataFrame([("S1", None, None, "P1", 1, None), ("S2", None, "ST1", None, None, 2)], SALES)
+    source = str(tmp_path / "in")
+    for _ in range(2):
+        rows.coalesce(1).write.mode("append").parquet(source)
+        got = ingest_sales_stream(spark, read_sales_stream(spark, source), str(tmp_path / "run"))
+        assert_same_rows(rows_of(got), rows_of(rows))
