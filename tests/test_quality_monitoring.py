@@ -130,3 +130,13 @@ def test_flag_log_ids_stay_distinct_when_an_earlier_batch_grows(spark, tmp_path)
     monitoring.append_flag_log(flags("Z"), log, batch_id=2)
     got = monitoring.append_flag_log(flags("A", "B", "C", "D", "E"), log, batch_id=0)
     assert {(r.log_id, r.claim_id) for r in got.collect()} == set(enumerate("ABCDEKLZ", start=1))
+
+
+def test_claimed_lines_keep_every_line_of_claimed_sales(spark):
+    """Made-up rows: repeated lines stay, a sale with two claims counts once, others and null ids go."""
+    from shoplens.functions.facts import claimed_lines
+
+    sales = spark.createDataFrame([("S1", 1), ("S1", 1), ("S1", 2), ("S2", 3), (None, 4)], "sale_id string, line int")
+    claims = spark.createDataFrame([("S1",), ("S1",), ("S9",), (None,)], "sale_id string")
+    lines = claimed_lines(sales, claims)
+    assert sorted(rows_of(lines)) == [("S1", 1), ("S1", 1), ("S1", 2)]
