@@ -2,29 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import with_scalars
+from shoplens.functions.facts import parts_of
 from shoplens.sources.tables import Tables
 
 
-def _pairs_in_receipts(items: DataFrame, per_group: int) -> DataFrame:
+def _items(lines: DataFrame, parts: int) -> DataFrame:
+    """The distinct known products of each receipt, dealt by receipt into ``parts`` tasks."""
+    known = lines.where(F.col("basket_id").isNotNull() & F.col("product_id").isNotNull())
+    return known.select("basket_id", "product_id").repartition(parts, "basket_id").distinct()
+
+
+def _pairs_in_receipts(items: DataFrame, per_group: int, n_tasks: int) -> DataFrame:
     """(product_a, product_b) for every receipt and two of its products, the smaller one first.
 
     A receipt with more than ``per_group`` products is dealt into as many parts as it takes.  Each
     two of its parts meet in a group of their own, and so does each part alone, so a group never
     holds many more than twice ``per_group`` products and a huge receipt is spread over many tasks.
     """
-    large = items.groupBy("basket_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > per_group)
-    parts = F.coalesce(F.ceil(F.col("n") / per_group), F.lit(1)).cast("int")
+    n_products = F.count(F.lit(1)).over(Window.partitionBy("basket_id"))
     met = (
-        items.join(large, "basket_id", "left")
-        .withColumn("parts", parts)
+        items.withColumn("parts", F.ceil(n_products / per_group).cast("int"))
         .withColumn("part", F.pmod(F.hash("product_id"), "parts"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select("basket_id", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "product_id", "part")
-        .repartition("basket_id", "i", "j")
+        .repartition(n_tasks, "basket_id", "i", "j")
         .groupBy("basket_id", "i", "j")
         .agg(F.sort_array(F.collect_list(F.struct("product_id", "part"))).alias("held"))
         .where(F.size("held") > 1)
@@ -43,11 +48,12 @@ def products_bought_together(t: Tables, per_group: int = 100) -> DataFrame:
     A receipt holds the distinct known product ids of its lines.  ``lift`` is
     the number of receipts with both products over the number expected if
     customers chose them independently.  Pairs are counted within tasks before
-    they are shuffled.
+    they are shuffled.  The number of tasks follows that of the lines, so the
+    memory of one task does not grow with the table.
     """
-    items = t.sales.where(F.col("basket_id").isNotNull() & F.col("product_id").isNotNull())
-    items = items.select("basket_id", "product_id").distinct()
-    pairs = _pairs_in_receipts(items, per_group).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("receipts"))
+    n_tasks = parts_of(t.sales)
+    items = _items(t.sales, n_tasks)
+    pairs = _pairs_in_receipts(items, per_group, n_tasks).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("receipts"))
     single = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("receipts"))
     counted = pairs.join(single.withColumnsRenamed({"product_id": "product_a", "receipts": "receipts_a"}), "product_a").join(
         single.withColumnsRenamed({"product_id": "product_b", "receipts": "receipts_b"}), "product_b"

@@ -10,6 +10,7 @@ from dataclasses import replace
 import pytest
 from conftest import assert_same_rows, data_path, duck, rows_of
 
+from shoplens.functions.facts import parts_of
 from shoplens.operators import baskets, repairs, summaries
 from shoplens.sources.tables import SALES, read_repair_log
 
@@ -28,6 +29,15 @@ def test_pairs_of_a_huge_receipt(spark, tables, per_group):
     assert_same_rows(rows_of(baskets.products_bought_together(t, per_group)), want)
 
 
+def test_receipts_are_dealt_into_parts_of_bounded_size(spark, tables):
+    """Made-up lines: ten times as many of them make more tasks, not larger ones."""
+    lines = spark.range(20_000).selectExpr("id % 5000 AS basket_id", "concat('P', id % 7) AS product_id")
+    for table in (lines.where("basket_id < 500"), lines):
+        parts = parts_of(table, per_part=200)
+        sizes = [len(part) for part in baskets._items(table, parts).rdd.glom().collect()]
+        assert max(sizes) < 400 and sum(sizes) == table.distinct().count()
+
+
 @pytest.mark.parametrize(
     "analysis,sql",
     [
