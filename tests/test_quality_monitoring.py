@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -44,6 +45,15 @@ def test_quarantine_sales_splits_every_row_once(spark, tables):
     assert bad.count() + n_clean_rows == n_input
 
 
+def test_quarantine_sales_leaves_no_uncompressed_copy(spark, tables):
+    """A checkpoint of the whole table takes about twice the space of Parquet."""
+    root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(glob.glob(f"{root}/rdd-*"))
+    folder = tempfile.mkdtemp(prefix="quarantine-")
+    quality.quarantine_invalid_sales(tables, os.path.join(folder, "clean"), os.path.join(folder, "bad"))
+    assert set(glob.glob(f"{root}/rdd-*")) <= before
+
+
 def test_clean_sales_are_the_distinct_unflagged_rows(tables):
     unflagged = quality.classify_sales(tables).where(F.col("reason").isNull()).select(*SALES_COLUMNS).distinct()
     assert_same_rows(rows_of(quality.clean_sales(tables)), rows_of(unflagged))
