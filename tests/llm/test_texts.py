@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from test_dedup import LOWER, WORD
 from tokenizers import Tokenizer
 
+from shoplens.llm import encoding
 from shoplens.llm.encoding import RunEncoder, encode_documents, tokenizer_path
 from shoplens.llm.language_model import score_texts
 from shoplens.llm.line_quality import fit_line_model, judge_documents
@@ -245,3 +246,24 @@ def test_random_keys_are_told_from_ordinary_words(spark):
     texts = spark.createDataFrame([(w, w in keys) for w in ordinary + keys], "text string, key boolean")
     hits = [r.key for r in find_secrets(texts).where("size(secrets) > 0").collect()]
     assert all(hits) and len(hits) > 170
+
+
+def test_tokenizer_gets_new_runs_in_small_groups(monkeypatch):
+    """What the tokenizer returns for a run is far larger than its ids, so few runs are worked on at once; the words are made up."""
+    monkeypatch.setattr(encoding, "ENCODED_RUNS", 100)
+    encoder, sizes = RunEncoder(PATH), []
+    library = encoder.tokenizer
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return library.encode_batch_fast(texts, **options)
+
+        def __getattr__(self, name):
+            return getattr(library, name)
+
+    encoder.tokenizer = Watched()
+    text = " ".join(f"w{i}" for i in range(1000))
+    (ids,) = encoder.encode(pa.array([text], pa.large_binary()))
+    assert np.frombuffer(ids, np.uint32).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert sum(sizes) == 1000 and max(sizes) <= 100
