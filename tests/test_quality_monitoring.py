@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -150,3 +151,17 @@ def test_claimed_lines_keep_every_line_of_claimed_sales(spark):
     claims = spark.createDataFrame([("S1",), ("S1",), ("S9",), (None,)], "sale_id string")
     lines = claimed_lines(sales, claims)
     assert sorted(rows_of(lines)) == [("S1", 1), ("S1", 1), ("S1", 2)]
+
+
+def test_claims_are_dealt_into_parts_of_bounded_size(spark, tables, monkeypatch):
+    """Made-up claims: ten times as many of them make more tasks, not larger ones."""
+    monkeypatch.setattr(monitoring, "CLAIMS_PER_TASK", 200)
+    claims = spark.range(20_000).selectExpr(
+        "concat('C', id) AS claim_id", "DATE '2024-01-01' AS claim_date", "concat('S', id) AS sale_id",
+        "'Pending' AS repair_status", "TIMESTAMP '2024-01-01 00:00:00' AS received_at",
+    )
+    for n in (2_000, 20_000):
+        t = replace(tables, warranty=claims.limit(n))
+        for dealt in (monitoring.first_records(t.warranty), monitoring._claims_by_sale(t)):
+            sizes = [len(part) for part in dealt.rdd.glom().collect()]
+            assert max(sizes) < 400 and sum(sizes) == n
