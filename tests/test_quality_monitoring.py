@@ -165,3 +165,10 @@ def test_claims_are_dealt_into_parts_of_bounded_size(spark, tables, monkeypatch)
         for dealt in (monitoring.first_records(t.warranty), monitoring._claims_by_sale(t)):
             sizes = [len(part) for part in dealt.rdd.glom().collect()]
             assert max(sizes) < 400 and sum(sizes) == n
+
+
+def test_flag_log_gives_repeated_flags_ids_of_their_own(spark, tmp_path):
+    """Made-up flags, one of them twice."""
+    flags = spark.createDataFrame([("A", "late"), ("B", "late"), ("A", "late")], "claim_id string, reason string")
+    got = monitoring.append_flag_log(flags, str(tmp_path / "log"), batch_id=0)
+    assert sorted((r.log_id, r.claim_id) for r in got.collect()) == [(1, "A"), (2, "A"), (3, "B")]
