@@ -267,3 +267,32 @@ def test_tokenizer_gets_new_runs_in_small_groups(monkeypatch):
     (ids,) = encoder.encode(pa.array([text], pa.large_binary()))
     assert np.frombuffer(ids, np.uint32).tolist() == library.encode(text, add_special_tokens=False).ids
     assert sum(sizes) == 1000 and max(sizes) <= 100
+
+
+def test_words_reach_the_tokenizer_in_joined_texts():
+    """New words cost one text for many of them, with or without signs after them, and stay right when others push them out; the words are made up."""
+    rng = random.Random(8)
+    syllables = "ba ne ti ko ru sé ñu öl ÉL mo".split()
+    words = sorted({"".join(rng.choices(syllables, k=5)) for _ in range(2000)})
+    signs = ["", "", ".", ",", "!!", "###", ".***", "[", "]_", "\\^`", "'", "'s", "'!", "...'ll", "=\u0338", "\u0301"]
+    encoder, sizes = RunEncoder(PATH, capacity=700), []
+    library = encoder.tokenizer
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return library.encode_batch_fast(texts, **options)
+
+        def __getattr__(self, name):
+            return getattr(library, name)
+
+    encoder.tokenizer = Watched()
+    plain = " ".join(f"{w}{s} " for w in words for s in ("", "###"))
+    (ids,) = encoder.encode(pa.array([plain], pa.large_binary()))
+    assert np.frombuffer(ids, np.uint32).tolist() == library.encode(plain, add_special_tokens=False).ids
+    assert sum(sizes) < len(words) / 10
+    for _ in range(5):
+        texts = [" ".join(rng.choice(words) + rng.choice(signs) for _ in range(rng.randint(0, 90))) for _ in range(20)]
+        for text, ids in zip(texts, encoder.encode(pa.array(texts, pa.large_binary()))):
+            assert np.frombuffer(ids, np.uint32).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(encoder.runs) <= 700
