@@ -11,6 +11,7 @@ from shoplens.llm.near_copies import near_copies
 from shoplens.llm.near_vectors import near_vectors
 from shoplens.llm.repeated_lines import drop_lines, repeated_lines
 from shoplens.llm.repeated_passages import repeated_passages
+from shoplens.llm.words import first_time
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -114,3 +115,14 @@ def test_near_vectors_equal_all_pairs(spark):
 def test_empty_tables(spark, empty):
     assert near_copies(empty).collect() == repeated_lines(empty).collect() == repeated_passages(empty).collect() == []
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
+
+
+def test_sets_are_marked_where_they_come_first():
+    rng, seen, known = np.random.default_rng(3), np.empty(0, np.int64), set()
+    for _ in range(20):
+        ids = rng.integers(-40, 40, rng.integers(0, 30))
+        new, seen = first_time(ids, seen)
+        for i, is_new in zip(ids.tolist(), new):
+            assert is_new == (i not in known)
+            known.add(i)
+        assert seen.tolist() == sorted(known)
