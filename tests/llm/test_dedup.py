@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from corpora import corpus, empty
 
-from shoplens.llm.near_copies import near_copies
+from shoplens.llm.near_copies import ShingleSets, near_copies
 from shoplens.llm.near_vectors import near_vectors
 from shoplens.llm.repeated_lines import drop_lines, repeated_lines
 from shoplens.llm.repeated_passages import repeated_passages
-from shoplens.llm.words import first_time
+from shoplens.llm.words import first_time, text_slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -126,3 +128,14 @@ def test_sets_are_marked_where_they_come_first():
             assert is_new == (i not in known)
             known.add(i)
         assert seen.tolist() == sorted(known)
+
+
+def test_shingles_of_a_large_column_take_little_memory():
+    """Four megabytes of made-up words are worked on in small slices."""
+    texts = pa.array([" ".join(f"w{i * j % 9973}" for j in range(300)) for i in range(2500)])
+    tracemalloc.start()
+    try:
+        assert sum(len(ShingleSets(column, 5).id) for _, column in text_slices(texts)) == 2500
+        assert tracemalloc.get_traced_memory()[1] < 20e6
+    finally:
+        tracemalloc.stop()
