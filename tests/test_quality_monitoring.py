@@ -46,6 +46,36 @@ def test_quarantine_sales_splits_every_row_once(spark, tables):
     assert bad.count() + n_clean_rows == n_input
 
 
+def test_quarantine_sales_compares_lines_without_reading_all_again(spark, tables, tmp_path, monkeypatch):
+    """Few lines share a sale_id or have none: they are compared from a table of their own."""
+    read, classify = [], quality.classify_sales
+
+    def noted(t):
+        read.append(spark.read.parquet(*t.sales.inputFiles()).count())
+        return classify(t)
+
+    monkeypatch.setattr(quality, "classify_sales", noted)
+    quality.quarantine_invalid_sales(tables, str(tmp_path / "clean"), str(tmp_path / "bad"))
+    assert len(read) == 1 and read[0] < tables.sales.count() / 2
+
+
+def test_quarantine_sales_with_null_keys_and_repeats(spark, tables, tmp_path):
+    """Made-up lines without ids, some of them twice, beside the given ones."""
+    rows = [
+        (None, None, None, None, None, None), (None, None, None, None, None, None), (None, None, "NOPE", None, 1, 1),
+        (None, None, "NOPE", None, 1, 1), ("N1", None, None, None, None, None), ("N2", None, None, "NOPE", 1, 1),
+        ("N2", None, None, "NOPE", 1, 1), ("N3", None, "NOPE", None, 1, 1), ("N3", None, "NOPE", None, None, 1),
+        ("N4-longer-than-15", None, None, None, 1, 1),
+    ]
+    t = replace(tables, sales=tables.sales.unionByName(spark.createDataFrame(rows, tables.sales.schema)))
+    bad = quality.quarantine_invalid_sales(t, str(tmp_path / "clean"), str(tmp_path / "bad"))
+    assert_same_rows(rows_of(bad), rows_of(quality.classify_sales(t).where(F.col("reason").isNotNull())))
+    assert_same_rows(rows_of(spark.read.parquet(str(tmp_path / "clean"))), rows_of(quality.clean_sales(t)))
+    twice = replace(t, stores=t.stores.unionByName(t.stores))
+    bad = quality.quarantine_invalid_sales(twice, str(tmp_path / "clean"), str(tmp_path / "bad"))
+    assert_same_rows(rows_of(bad), rows_of(quality.classify_sales(twice).where(F.col("reason").isNotNull())))
+
+
 def test_quarantine_sales_leaves_no_uncompressed_copy(spark, tables):
     """A checkpoint of the whole table takes about twice the space of Parquet."""
     root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
