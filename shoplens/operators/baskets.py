@@ -22,10 +22,13 @@ def _pairs_in_receipts(items: DataFrame, per_group: int, n_tasks: int) -> DataFr
     A receipt with more than ``per_group`` products is dealt into as many parts as it takes.  Each
     two of its parts meet in a group of their own, and so does each part alone, so a group never
     holds many more than twice ``per_group`` products and a huge receipt is spread over many tasks.
+    Receipts with a single product have no pair and are left out before the rest is dealt.
     """
     n_products = F.count(F.lit(1)).over(Window.partitionBy("basket_id"))
     met = (
-        items.withColumn("parts", F.ceil(n_products / per_group).cast("int"))
+        items.withColumn("n_products", n_products)
+        .where(F.col("n_products") > 1)
+        .withColumn("parts", F.ceil(F.col("n_products") / per_group).cast("int"))
         .withColumn("part", F.pmod(F.hash("product_id"), "parts"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select("basket_id", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "product_id", "part")

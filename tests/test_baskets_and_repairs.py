@@ -29,6 +29,15 @@ def test_pairs_of_a_huge_receipt(spark, tables, per_group):
     assert_same_rows(rows_of(baskets.products_bought_together(t, per_group)), want)
 
 
+def test_receipts_with_one_product_are_left_out_before_dealing(spark):
+    """Made-up items: the filter on the number of products stands below the step that deals them by group."""
+    items = spark.createDataFrame([(1, "P1"), (2, "P1"), (2, "P2")], "basket_id long, product_id string")
+    pairs = baskets._pairs_in_receipts(items, 100, 3)
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert "Filter (n_products" in plan[plan.index("RepartitionByExpression") :]
+    assert rows_of(pairs) == [("P1", "P2")]
+
+
 def test_receipts_are_dealt_into_parts_of_bounded_size(spark, tables):
     """Made-up lines: ten times as many of them make more tasks, not larger ones."""
     lines = spark.range(20_000).selectExpr("id % 5000 AS basket_id", "concat('P', id % 7) AS product_id")
